@@ -3,6 +3,7 @@
 from flowlens.functions.fields import (
     argmax_index,
     epoch_nanos,
+    floor_div,
     gap_breaks_burst,
     inner_header_value,
     nanos_to_timestamp,
@@ -18,6 +19,7 @@ __all__ = [
     "app_from_name",
     "argmax_index",
     "epoch_nanos",
+    "floor_div",
     "gap_breaks_burst",
     "inner_header_value",
     "nanos_to_timestamp",

@@ -121,11 +121,18 @@ def epoch_nanos(c: ColumnOrName) -> Column:
     return F.when(valid_clock, nanos)
 
 
+def floor_div(c: ColumnOrName, divisor: int) -> Column:
+    """Exact integral floor division of a long column by a positive constant.
+
+    Done in decimal arithmetic: a long of 19 digits does not fit a double exactly.
+    """
+    quotient = _col(c).cast("decimal(20,0)") / F.lit(divisor).cast("decimal(20,0)")
+    return F.floor(quotient).cast("long")
+
+
 def nanos_to_timestamp(c: ColumnOrName) -> Column:
     """Epoch nanoseconds as a timestamp, rounded down to whole microseconds."""
-    ns = _col(c)
-    micros = (ns - F.pmod(ns, F.lit(1000))) / F.lit(1000)
-    return F.timestamp_micros(micros.cast("long"))
+    return F.timestamp_micros(floor_div(c, 1000))
 
 
 def gap_breaks_burst(gap_ns: ColumnOrName, limit_us: int = BURST_GAP_US) -> Column:

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions import gap_breaks_burst
+from flowlens.functions import floor_div, gap_breaks_burst
 from flowlens.operators.common import with_flow_key
 from flowlens.schema import BURST_GAP_US, CONTEXT_RADIUS, FLOW_KEY
 
@@ -38,13 +38,8 @@ DEFAULT_BUCKET_NS = 10 * 1_000_000_000
 _BUCKET = "_bucket"
 
 
-def _floor_div(c: Column, divisor: int) -> Column:
-    """Exact integral floor division of a long column by a positive constant."""
-    return ((c - F.pmod(c, F.lit(divisor))) / F.lit(divisor)).cast("long")
-
-
 def _bucketed(df: DataFrame, bucket_ns: int) -> DataFrame:
-    return with_flow_key(df).withColumn(_BUCKET, _floor_div(F.col("timestamp_ns"), bucket_ns))
+    return with_flow_key(df).withColumn(_BUCKET, floor_div(F.col("timestamp_ns"), bucket_ns))
 
 
 def _breaks(gap: Column, gap_limit_us: int) -> Column:

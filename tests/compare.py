@@ -2,57 +2,63 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("packets", "capture_files", "app_selection", "model_scores", "model_classes")
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[dict]]:
+    """Column names and rows of a DuckDB statement over the tables of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    table = con.sql(sql).to_arrow_table()
+    return table.column_names, table.to_pylist()
 
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
+    if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
-    if hasattr(v, "tolist"):
-        v = v.tolist()
+        return v + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return (v - EPOCH) // dt.timedelta(microseconds=1)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.value
     return v
 
 
-def rows(df: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in df[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=repr)
+def _key(row):
+    return repr(tuple(round(x, 6) if isinstance(x, float) else x for x in row))
 
 
-def assert_same(spark_df, expected: pd.DataFrame, columns=None, rel=1e-6) -> None:
-    """Rows of a Spark DataFrame equal the expected rows, ignoring order."""
-    got = spark_df.toPandas()
-    columns = list(columns or got.columns)
-    a, b = rows(got, columns), rows(expected, columns)
+def _rows(records: list[dict], columns) -> list[tuple]:
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=_key)
+
+
+def assert_same(spark_df, expected, columns=None, rel=1e-6) -> None:
+    """Rows of a Spark DataFrame equal the expected rows (DuckDB names and records), in any order."""
+    names, records = expected
+    got = spark_df.toArrow().to_pylist()
+    columns = list(columns or spark_df.columns)
+    assert set(columns) <= set(names), f"columns {columns} vs {names}"
+    a, b = _rows(got, columns), _rows(records, columns)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
         assert _close(x, y, rel), f"{x} != {y}"
@@ -64,5 +70,9 @@ def _close(x, y, rel) -> bool:
     if isinstance(x, float) or isinstance(y, float):
         if x is None or y is None:
             return x is y
-        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-6)
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
     return x == y
+
+
+def duckdb_result(folder: str, sql: str):
+    return duckdb_rows(folder, sql)
