@@ -78,10 +78,12 @@ def drop_loopback(df: DataFrame) -> DataFrame:
 def latest_delivery(df: DataFrame, order_col: str = "ingested_at", key=PACKET_ID) -> DataFrame:
     """One row per key: the row with the latest ``order_col``.
 
-    Rows tied on ``order_col`` are broken by their other values, so the choice is deterministic.
-    Written as a grouped ``max`` over a struct, which Spark combines map-side before the shuffle.
+    Rows tied on ``order_col`` are broken by their capture fields, compared in the analyzer's
+    column order, so every job picks the same copy of a frame. Written as a grouped ``max``
+    over a struct, which Spark combines map-side before the shuffle.
     """
-    rest = [c for c in df.columns if c not in key and c != order_col]
+    fields = [c for c in RAW_COLUMNS if c in df.columns and c not in key]
+    rest = fields + [c for c in df.columns if c not in key and c != order_col and c not in fields]
     latest = df.groupBy(*key).agg(F.max(F.struct(order_col, *rest)).alias("_latest"))
     return latest.select(*key, *[F.col(f"_latest.{c}").alias(c) for c in [order_col, *rest]])
 
@@ -110,11 +112,11 @@ def candidate_packets(raw: DataFrame, app_selection: DataFrame) -> DataFrame:
     A frame delivered more than once counts once, as its latest delivery. Apps are not yet
     gated, so rows with an unparseable time or a null destination are still present.
     """
-    rows = with_file_labels(raw.select(*PACKET_ID, *_PARSED_FROM, "ingested_at"))
+    rows = with_file_labels(raw.select(*PACKET_ID, *RAW_COLUMNS[1:], "ingested_at"))
     rows = keep_selected_apps(rows, app_selection)
     rows = latest_delivery(rows)
     rows = drop_loopback(unwrap_inner_header(drop_non_ip(rows)))
-    return parse_packet_fields(rows)
+    return parse_packet_fields(rows.drop("ip_proto", "tcp_option_kind", "tcp_option_len"))
 
 
 def bad_row_flags(candidates: DataFrame) -> DataFrame:

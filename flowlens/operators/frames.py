@@ -20,7 +20,7 @@ from flowlens.operators.cleaning import (
     latest_delivery,
     unwrap_inner_header,
 )
-from flowlens.schema import FEATURES, NESTED_IP_FIELDS, PACKET_ID
+from flowlens.schema import FEATURES, NESTED_IP_FIELDS, PACKET_ID, RAW_COLUMNS
 
 NANOS_PER_HOUR = 3600 * 1_000_000_000
 
@@ -37,7 +37,8 @@ def epoch_micros(df: DataFrame, name: str) -> Column:
 
 def frames(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per frame (its latest delivery) with the given raw columns."""
-    return latest_delivery(raw.select(*PACKET_ID, "ingested_at", *columns)).drop("ingested_at")
+    whole = latest_delivery(raw.select(*PACKET_ID, *RAW_COLUMNS[1:], "ingested_at"))
+    return whole.select(*PACKET_ID, *columns)
 
 
 def ip_frames(raw: DataFrame, *columns: str) -> DataFrame:

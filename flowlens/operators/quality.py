@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.functions import app_from_name, epoch_nanos, inner_header_value
 from flowlens.operators.cleaning import selected_apps
 from flowlens.operators.common import broadcast_if_small
-from flowlens.schema import LOOPBACK_ADDRESS, PACKET_ID
+from flowlens.schema import LOOPBACK_ADDRESS, PACKET_ID, RAW_COLUMNS
 
 
 def file_quality_report(raw: DataFrame, capture_files: DataFrame, app_selection: DataFrame) -> DataFrame:
@@ -20,9 +20,11 @@ def file_quality_report(raw: DataFrame, capture_files: DataFrame, app_selection:
     zeros. The sets of selected and of excluded apps are bounded by the app selection table.
     """
     lo = F.lit(LOOPBACK_ADDRESS)
+    # The latest delivery of each frame, ties broken by the capture fields in column order.
+    fields = [c for c in RAW_COLUMNS if c not in PACKET_ID]
     per_frame = raw.groupBy(*PACKET_ID).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.max(F.struct("ingested_at", "ip_src", "ip_dst", "frame_time")).alias("_r"),
+        F.max(F.struct("ingested_at", *fields)).alias("_r"),
     )
     src = inner_header_value(F.col("_r.ip_src"))
     dst = inner_header_value(F.col("_r.ip_dst"))

@@ -106,9 +106,9 @@ GROUP BY a.true_app
 
 RESCORED_PACKETS_SQL = f"""
 SELECT model_id, source_file, frame_number, count(*) AS scores,
-  arg_min(p, (scored_at, score_id)) AS first_prediction,
-  arg_max(p, (scored_at, score_id)) AS last_prediction,
-  arg_min(p, (scored_at, score_id)) IS DISTINCT FROM arg_max(p, (scored_at, score_id)) AS changed
+  arg_min(struct_pack(p := p), (scored_at, score_id)).p AS first_prediction,
+  arg_max(struct_pack(p := p), (scored_at, score_id)).p AS last_prediction,
+  arg_min(struct_pack(p := p), (scored_at, score_id)).p IS DISTINCT FROM arg_max(struct_pack(p := p), (scored_at, score_id)).p AS changed
 FROM (SELECT *, {_ARGMAX} AS p FROM model_scores)
 GROUP BY model_id, source_file, frame_number HAVING count(*) >= 2
 """
