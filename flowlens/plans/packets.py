@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators import cleaning, features, frames, quality
@@ -26,15 +27,33 @@ def prepare_packets(spark: SparkSession, folder: str) -> DataFrame:
     Apps excluded by the integrity gate are written next to it with their bad files. The job
     writes a new run folder each time, so a rerun after a stop gives the same table.
     """
+    run = write_clean_packets(spark, folder)
+    return spark.read.schema(CLEAN_PACKET_SCHEMA).parquet(os.path.join(run, "clean"))
+
+
+def write_clean_packets(spark: SparkSession, folder: str) -> str:
+    """Write the clean packet table and the excluded files to a new run; returns the run.
+
+    The candidate rows feed both outputs, so they are kept (memory, spilling to disk) for the
+    two writes instead of being de-duplicated twice.
+    """
     store = ArtifactStore.for_folder(spark, folder)
     run = store.new_run("packets")
     raw, selection = read_packets(spark, folder), read_app_selection(spark, folder)
-    candidates = cleaning.candidate_packets(raw, selection)
-    cleaning.app_integrity_gate(candidates).write.parquet(os.path.join(run, "excluded_files"))
-    cleaning.gate_apps(candidates, selection).select(*CLEAN_PACKET_SCHEMA.fieldNames()).write.parquet(
-        os.path.join(run, "clean")
-    )
+    candidates = cleaning.candidate_packets(raw, selection).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cleaning.app_integrity_gate(candidates).write.parquet(os.path.join(run, "excluded_files"))
+        clean = cleaning.gate_apps(candidates, selection).select(*CLEAN_PACKET_SCHEMA.fieldNames())
+        clean.write.parquet(os.path.join(run, "clean"))
+    finally:
+        candidates.unpersist()
     store.publish("packets", run)
+    return run
+
+
+def stored_clean_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest written clean packet table of a capture set, written first if there is none."""
+    run = ArtifactStore.for_folder(spark, folder).latest("packets") or write_clean_packets(spark, folder)
     return spark.read.schema(CLEAN_PACKET_SCHEMA).parquet(os.path.join(run, "clean"))
 
 
