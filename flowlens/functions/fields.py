@@ -20,8 +20,6 @@ MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "
 ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?( ?(UTC|Z))?$"
 # The analyzer's own form, e.g. 'Mar 3, 2026 00:00:00.002712 UTC' (after collapsing spaces).
 ANALYZER_TIME_PATTERN = r"^[A-Za-z]{3} \d{1,2}, \d{4} \d{2}:\d{2}:\d{2}(\.\d{1,9})? UTC$"
-# Plain decimal numbers, as the analyzer writes numeric fields.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 NANOS_PER_SECOND = 1_000_000_000
 
@@ -75,13 +73,22 @@ def transport_ports(protocol: Column) -> tuple[Column, Column]:
     return src, dst
 
 
+# Characters of plain decimal numbers; text of other characters is not a number here.
+DECIMAL_CHARACTERS = "0123456789.eE+-"
+
+
 def numeric_value(c: ColumnOrName) -> Column:
-    """A numeric capture field as a double: decimal text as its value, 'True' 1, 'False' 0, else null."""
+    """A numeric capture field as a double: decimal text as its value, 'True' 1, 'False' 0, else null.
+
+    Only digits, sign, point and exponent are accepted, so 'NaN', 'Infinity' or hexadecimal
+    text give null; the check is a character translation rather than a regular expression.
+    """
     t = F.trim(_col(c))
+    decimal = (F.length(t) > 0) & (F.length(F.translate(t, DECIMAL_CHARACTERS, "")) == 0)
     return (
         F.when(t == "True", F.lit(1.0))
         .when(t == "False", F.lit(0.0))
-        .when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+        .when(decimal, t.try_cast("double"))
     )
 
 

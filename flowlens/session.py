@@ -15,9 +15,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (times are parsed as UTC), adaptive execution
-# to coalesce small shuffles and split skewed join partitions at run time.
+# to coalesce small shuffles and split skewed join partitions at run time, and whole-stage code
+# generation only for methods small enough for the JVM to compile (the wide parsing projections
+# otherwise run interpreted).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
