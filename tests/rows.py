@@ -10,7 +10,10 @@ BASE_INGEST = dt.datetime(2026, 3, 3, 0, 0, 0)
 
 
 def raw_row(source_file: str, frame_number: int, **fields) -> dict:
-    """A raw capture row of a plain TCP frame; keyword arguments override fields."""
+    """A raw capture row of a plain TCP frame; keyword arguments override fields.
+
+    The addresses, ports and times are made up for the tests.
+    """
     row = {f.name: None for f in RAW_PACKET_SCHEMA.fields}
     row.update(
         source_file=source_file,

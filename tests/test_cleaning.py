@@ -60,6 +60,7 @@ def test_numeric_text(spark):
 
 
 def test_epoch_nanos_formats(spark):
+    # Well-formed and deliberately broken capture times, made up for the test.
     texts = [
         "2019-03-31 13:04:02.312280123",
         "2026-03-03 00:00:00.002712787",
@@ -106,6 +107,7 @@ def test_file_name_labels(spark):
 
 
 def test_bad_file_excludes_its_whole_app(spark):
+    # Rows made up for the test; 'junk' is a deliberately unparseable capture time.
     rows = [
         raw_row("chat_a_1.csv", 1),
         raw_row("chat_b_2.csv", 1, frame_time="junk"),
