@@ -53,12 +53,16 @@ class ArtifactStore:
     def publish(self, kind: str, run_path: str) -> None:
         """Record a completed run (append-only)."""
         row = [(kind, run_path, time.time_ns())]
-        self.spark.createDataFrame(row, _REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(self.registry_path)
+        # One folder per entry, so jobs publishing at the same time never share an output folder.
+        entry = os.path.join(self.registry_path, f"entry-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+        self.spark.createDataFrame(row, _REGISTRY_SCHEMA).coalesce(1).write.parquet(entry)
 
     def latest(self, kind: str) -> str | None:
         """The newest completed run of a kind, or None."""
         try:
-            registry = self.spark.read.schema(_REGISTRY_SCHEMA).parquet(self.registry_path)
+            registry = (
+                self.spark.read.schema(_REGISTRY_SCHEMA).option("recursiveFileLookup", True).parquet(self.registry_path)
+            )
             rows = registry.where(F.col("kind") == kind).orderBy(F.col("created_ns").desc()).limit(1).collect()
         except Exception as err:  # no registry yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
