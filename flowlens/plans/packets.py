@@ -17,7 +17,17 @@ from flowlens.sources.tables import read_app_selection, read_capture_files, read
 
 
 def clean_packets(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean packet table of a capture set (lazy)."""
+    """The clean packet table of a capture set.
+
+    Read from the capture set's store, where it is written once (on first use) for the current
+    contents of the input tables; every job over clean packets then scans that table instead
+    of repeating the de-duplication and parsing of the raw rows.
+    """
+    return stored_clean_packets(spark, folder)
+
+
+def derive_clean_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean packet table computed from the raw tables, without storing it."""
     return cleaning.prepare_packets(read_packets(spark, folder), read_app_selection(spark, folder))
 
 

@@ -28,6 +28,29 @@ _REGISTRY_SCHEMA = T.StructType(
 )
 
 
+# Tables whose contents determine every stored result of a capture set.
+FINGERPRINTED_TABLES = ("packets", "app_selection", "capture_files")
+
+
+def input_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A fingerprint of the capture set's input files: paths, sizes and modification times.
+
+    Only file metadata is listed (no contents are read), hashed per file on the executors and
+    combined by XOR, so the driver receives one number however many files there are.
+    """
+    paths = [os.path.join(folder, f"{t}.parquet") for t in FINGERPRINTED_TABLES]
+    local = "://" not in folder or folder.startswith("file:")
+    if local:
+        paths = [p for p in paths if os.path.exists(p.removeprefix("file://").removeprefix("file:"))]
+    if not paths:
+        return "none"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    row = listing.agg(
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"), F.count(F.lit(1)).alias("n")
+    ).first()
+    return f"{row['n']}-{row['h']}"
+
+
 class ArtifactStore:
     """Run folders and their registry for one capture set."""
 
@@ -37,9 +60,14 @@ class ArtifactStore:
 
     @classmethod
     def for_folder(cls, spark: SparkSession, folder: str) -> ArtifactStore:
-        """The store of the capture set in ``folder`` (one store per distinct folder)."""
+        """The store of the capture set in ``folder`` as its files are now.
+
+        The store's name includes a fingerprint of the input files, so results derived from
+        earlier contents of the folder are never reused.
+        """
         name = os.path.basename(os.path.normpath(folder)) or "captures"
-        digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+        key = f"{os.path.abspath(folder)}|{input_fingerprint(spark, folder)}"
+        digest = hashlib.sha1(key.encode()).hexdigest()[:16]
         return cls(spark, work_path(spark, "flowlens", f"{name}-{digest}"))
 
     @property
