@@ -102,7 +102,7 @@ class FeatureScaler:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        self.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureScaler:
@@ -169,7 +169,7 @@ class LabelDictionary:
         return F.try_element_at(self._map(range(len(self.apps)), self.apps), label)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        self.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LabelDictionary:

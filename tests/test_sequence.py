@@ -122,3 +122,20 @@ def test_windows_partition_by_flow_and_bucket(spark):
         assert "hashpartitioning(ip_src" in plan and "_bucket" in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert flow_sequence(df).where(F.col("flow_position") > 0).count() == 10
+
+
+def test_hot_flow_spreads_over_tasks(spark, tables_root):
+    import os
+
+    from flowlens.plans.packets import clean_packets
+
+    clean = clean_packets(spark, os.path.join(tables_root, "sf0.01"))
+    sizes = clean.groupBy("ip_src", "src_port", "ip_dst", "dst_port").count().orderBy(F.desc("count"))
+    hot = sizes.first()
+    seq = flow_sequence(clean).where(
+        (F.col("ip_src") == hot["ip_src"]) & (F.col("dst_port") == hot["dst_port"]) & (F.col("src_port") == hot["src_port"])
+    )
+    tasks = seq.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert tasks > 1
+    positions = [r["flow_position"] for r in seq.select("flow_position").collect()]
+    assert sorted(positions) == list(range(1, len(positions) + 1))
