@@ -106,17 +106,28 @@ def parse_packet_fields(df: DataFrame) -> DataFrame:
     )
 
 
+def selected_deliveries(raw: DataFrame, app_selection: DataFrame) -> DataFrame:
+    """Raw rows of selected apps, labelled with app and action, as delivered (repeats kept)."""
+    rows = with_file_labels(raw.select(*PACKET_ID, *RAW_COLUMNS[1:], "ingested_at"))
+    return keep_selected_apps(rows, app_selection)
+
+
+def candidates_from_deliveries(latest: DataFrame) -> DataFrame:
+    """Typed candidate rows from deliveries that are already one per frame.
+
+    No shuffle: non-IP and loopback frames are dropped and fields parsed row by row.
+    """
+    rows = drop_loopback(unwrap_inner_header(drop_non_ip(latest)))
+    return parse_packet_fields(rows.drop("ip_proto", "tcp_option_kind", "tcp_option_len"))
+
+
 def candidate_packets(raw: DataFrame, app_selection: DataFrame) -> DataFrame:
     """Typed rows of selected apps that carry IP and are not loopback, one per frame.
 
     A frame delivered more than once counts once, as its latest delivery. Apps are not yet
     gated, so rows with an unparseable time or a null destination are still present.
     """
-    rows = with_file_labels(raw.select(*PACKET_ID, *RAW_COLUMNS[1:], "ingested_at"))
-    rows = keep_selected_apps(rows, app_selection)
-    rows = latest_delivery(rows)
-    rows = drop_loopback(unwrap_inner_header(drop_non_ip(rows)))
-    return parse_packet_fields(rows.drop("ip_proto", "tcp_option_kind", "tcp_option_len"))
+    return candidates_from_deliveries(latest_delivery(selected_deliveries(raw, app_selection)))
 
 
 def bad_row_flags(candidates: DataFrame) -> DataFrame:
