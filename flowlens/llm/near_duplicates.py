@@ -29,8 +29,8 @@ from flowlens.operators.common import broadcast_if_small
 
 COORDINATES = 128  # sketch length, compared for every candidate pair
 POSTED = 48  # leading coordinates that are posted
-SHORT_LIST = 24  # posting lists up to this length are merged in full
-HUBS = 2  # central members that everyone in a longer list meets
+SHORT_LIST = 48  # posting lists up to this length are merged in full
+HUBS = 8  # central members that everyone in a longer list meets
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
