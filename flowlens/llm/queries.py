@@ -17,6 +17,7 @@ from flowlens.llm.mixing import mix_sources
 from flowlens.llm.near_duplicates import near_duplicates
 from flowlens.llm.outliers import judge_quality
 from flowlens.llm.packing import pack_examples
+from flowlens.llm.quality import score_quality
 from flowlens.llm.token_counts import count_tokens
 from flowlens.llm.toxicity import learn_lexicon, score_toxicity
 
@@ -92,3 +93,8 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by near-copies on pairs of words, and which of each group stays."""
     return near_duplicates(table(spark, folder, "documents"), words=2)
+
+
+def weak_label_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality by a scorer trained on what heuristics agree on."""
+    return score_quality(table(spark, folder, "documents"))
