@@ -111,7 +111,10 @@ def _candidates(postings: DataFrame) -> DataFrame:
     hubs = long.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(HUBS)).alias("part")).agg(
         F.max_by("node", F.struct("central", F.xxhash64("node"))).alias("y")
     )
-    skipped = long.join(hubs, "token").where("node <> y").select(F.col("node").alias("x"), "y")
+    hubs = hubs.groupBy("token").agg(F.collect_set("y").alias("hubs"))
+    # The lists of a family mostly have the same hubs: a member meets each of them once.
+    met = long.join(hubs, "token").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("hubs"))).alias("hubs"))
+    skipped = met.select(F.col("node").alias("x"), F.explode("hubs").alias("y")).where("x <> y")
     return full.union(skipped).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
