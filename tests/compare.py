@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from pathlib import Path
 
 import duckdb
 
-TABLES = ("packets", "capture_files", "app_selection", "model_scores", "model_classes")
 EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -20,10 +20,8 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[dict]]:
     """Column names and rows of a DuckDB statement over the tables of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     table = con.sql(sql).to_arrow_table()
     return table.column_names, table.to_pylist()
 
