@@ -12,14 +12,25 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 
+# Rows handed to Python at once while an intermediate table is made: whole texts and shingle sets are
+# long, and both sides hold a batch in memory.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table once to the shared working folder and read it back.
 
     Later steps then start from files that survive the loss of an executor, not from lineage.
     """
-    path = fresh_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_work_path(spark, name)
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def let(value: Column, body) -> Column:
