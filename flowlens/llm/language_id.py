@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.llm.tables import map_texts
+
 SAMPLE_CHARS = 60_000  # labelled text per language
 EXCERPT_CHARS = 1_000  # of it, from one document
 SYMBOLS = 64  # 0: anything but letters; then the sample's usual letters; the last 16 share the others
@@ -161,5 +163,5 @@ def predict_language(
                 )
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double, phrases long")
+    found = map_texts(rows, predict, f"id {kind}, lang_pred string, score double, phrases long")
     return found.withColumnRenamed("id", id_col)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.tables import connected_components, stored
+from flowlens.llm.tables import connected_components, map_texts, stored
 from flowlens.operators.common import broadcast_if_small
 
 COORDINATES = 128  # sketch length, compared for every candidate pair
@@ -149,7 +149,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     kind = pairs.schema["a"].dataType.simpleString()
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
-    return both.mapInArrow(lambda it: _similar(it, similarity), f"a {kind}, b {kind}")
+    return map_texts(both, lambda it: _similar(it, similarity), f"a {kind}, b {kind}")
 
 
 def near_duplicates(
@@ -164,7 +164,8 @@ def near_duplicates(
     source = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     prints = stored(
-        source.mapInArrow(
+        map_texts(
+            source,
             lambda it: _fingerprints(it, words),
             f"id {kind}, n_shingles long, digest binary, posted array<int>, sketch binary",
         ),
@@ -188,12 +189,8 @@ def near_duplicates(
     )
     pairs = stored(pairs.where(F.col("matches") >= _least_matches(COORDINATES, similarity)), "candidates")
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(
-        source.join(broadcast_if_small(ends), "id", "left_semi").mapInArrow(
-            lambda it: _sets(it, words), f"node {kind}, shingles binary"
-        ),
-        "confirm-sets",
-    )
+    wanted = source.join(broadcast_if_small(ends), "id", "left_semi")
+    sets = stored(map_texts(wanted, lambda it: _sets(it, words), f"node {kind}, shingles binary"), "confirm-sets")
     # First each document's most similar candidate; then only what still leads to another component.
     each = pairs.union(pairs.select("b", "a", "matches")).groupBy("a").agg(F.max(F.struct("matches", "b")).alias("m"))
     first = each.select(F.least("a", "m.b").alias("a"), F.greatest("a", "m.b").alias("b")).distinct()

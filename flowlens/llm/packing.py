@@ -25,6 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.llm.tables import map_texts
+
 # How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 POOL = 512  # pieces that wait for a place, per task
@@ -47,12 +49,11 @@ def encoder(vocabulary: str):
     }
     ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
     fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    slow = Tokenizer.from_str(vocabulary)
     names = set(special)
 
     def encode(text: str) -> np.ndarray:
         if len(text) > LONG_TEXT:
-            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(fast.encode(text, allowed_special=names, disallowed_special=()), np.uint32)
 
     return encode
@@ -162,4 +163,4 @@ def pack_examples(
             yield result()
 
     schema = f"`{id_col}` {kind}, start long, length long, ids binary, loss_tokens long, doc_tokens long, sequence_id long, offset long"
-    return rows.mapInArrow(pack, schema)
+    return map_texts(rows, pack, schema)

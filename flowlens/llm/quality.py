@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.llm.tables import map_texts
+
 FEATURES = 1 << 12
 SAMPLE_DOCUMENTS = 8_000  # texts that the scorer is trained on, drawn by a hash of the text
 GOOD, BAD, ABSTAIN = 1, 0, 2
@@ -129,7 +131,7 @@ def score_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """``id, score, votes, kept`` of every whole text; the score is the likelihood of good quality."""
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = rows.where("text is not null").select("text")
-    cast = texts.mapInArrow(_vote_patterns, "votes string")
+    cast = map_texts(texts, _vote_patterns, "votes string")
     # Vote patterns are few however many texts there are; the accuracies rest on all of them.
     patterns = cast.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()
     weights = np.zeros(FEATURES + 1, np.float32)
@@ -148,7 +150,7 @@ def score_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 y = [belief_of["".join(map(str, votes(k)))] for k in m]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), pa.array(y, pa.float64())], ["x", "y"])
 
-        sample = drawn.mapInArrow(featured, "x binary, y double").toPandas()
+        sample = map_texts(drawn, featured, "x binary, y double").toPandas()
         if len(sample):
             x = np.frombuffer(b"".join(sample["x"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
             weights = train_scorer(x, sample["y"].to_numpy(np.float32))
@@ -165,5 +167,5 @@ def score_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(found, pa.string())], ["id", "score", "votes"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInArrow(score, f"id {kind}, score double, votes string")
+    scored = map_texts(rows, score, f"id {kind}, score double, votes string")
     return scored.select(F.col("id").alias(id_col), "score", "votes", (F.col("score") >= least).alias("kept"))

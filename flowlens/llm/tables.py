@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowlens.session import fresh_work_path
 
@@ -12,25 +17,31 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-# Rows handed to Python at once while an intermediate table is made: whole texts and shingle sets are
-# long, and both sides hold a batch in memory.
-BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table once to the shared working folder and read it back.
 
     Later steps then start from files that survive the loss of an executor, not from lineage.
     """
-    spark = df.sparkSession
-    path = fresh_work_path(spark, name)
-    before = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(BATCH_SETTING, before)
-    return spark.read.schema(df.schema).parquet(path)
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def map_texts(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` for rows that hold whole texts.
+
+    Such rows are long, so the session hands fewer of them to Python at once, and a worker gives
+    the memory of its texts back when its task is done.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return df.mapInArrow(run, schema)
 
 
 def let(value: Column, body) -> Column:

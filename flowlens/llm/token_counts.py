@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.llm.tables import map_texts
+
 CHUNK = 20_000  # characters
 OVERLAP = 200
 SPACE_MARK = "▁"  # how the vocabulary spells a space
@@ -106,5 +108,5 @@ def count_tokens(
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    counted = rows.mapInArrow(count, f"id {kind}, n_bytes long, n_tokens long")
+    counted = map_texts(rows, count, f"id {kind}, n_bytes long, n_tokens long")
     return counted.select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.llm.tables import map_texts
+
 SAMPLE_DOCUMENTS = 12_000  # labelled texts to learn from, drawn by a hash of the text
 PREFIXES = range(3, 11)  # letters of a lexicon entry
 LEAST_WEIGHT = 2.5  # log odds
@@ -72,9 +74,11 @@ def _features(weight: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _weigh(matcher, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Lexicon weight found and length in words of each text."""
-    folded = [fold(t) for t in texts]
-    weight = [sum(w for _, w in matcher.iter_long(t)) if len(matcher) else 0.0 for t in folded]
-    return np.array(weight, float), np.array([t.count(" ") for t in folded], float)
+    found = np.zeros((2, len(texts)))
+    for i, text in enumerate(texts):
+        folded = fold(text)
+        found[:, i] = sum(w for _, w in matcher.iter_long(folded)) if len(matcher) else 0.0, folded.count(" ")
+    return found[0], found[1]
 
 
 def _curve(weight: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -111,7 +115,7 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", toxic_col: str =
 
     def counted(toxic: bool, only: frozenset[str] | None, least: int) -> dict[str, int]:
         texts = sample.where((F.col("half") == 0) & (F.col("toxic") == toxic)).select("text")
-        parts = texts.mapInArrow(lambda it: _term_counts(it, only), "term string, n long")
+        parts = map_texts(texts, lambda it: _term_counts(it, only), "term string, n long")
         return dict(map(tuple, parts.groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()))
 
     bad = counted(True, None, max(3, sizes[True] // 200))
@@ -138,7 +142,7 @@ def _weights(df: DataFrame, key_col: str, text_col: str, lexicon: Lexicon) -> Da
                 yield pa.RecordBatch.from_arrays(columns, ["key", "weight", "words", "score"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(weigh, f"key {kind}, weight double, words double, score double")
+    return map_texts(rows, weigh, f"key {kind}, weight double, words double, score double")
 
 
 def score_toxicity(df: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,4 +160,4 @@ def drop_toxic(df: DataFrame, lexicon: Lexicon, text_col: str = "text", threshol
             score = lexicon.probability(*_weigh(matcher, batch.column(text).to_pylist()))
             yield batch.filter(pa.array(score < threshold))
 
-    return df.mapInArrow(keep, df.schema)
+    return map_texts(df, keep, df.schema)
