@@ -52,8 +52,10 @@ def transport_protocol(tcp_len: ColumnOrName = "tcp_len", udp_length: ColumnOrNa
 
 def port_number(c: ColumnOrName) -> Column:
     """A port from text: '443' and '443.0' give 443; anything not a whole number in 0..65535 is null."""
-    d = _col(c).try_cast("double")
-    ok = d.isNotNull() & (d == F.floor(d)) & (d >= 0) & (d <= 65535)
+    text = F.trim(_col(c))
+    d = text.try_cast("double")
+    plain = F.length(F.translate(text, "0123456789.", "")) == 0
+    ok = plain & d.isNotNull() & (d == F.floor(d)) & (d >= 0) & (d <= 65535)
     return F.when(ok, d.cast("int"))
 
 
@@ -92,15 +94,21 @@ def numeric_value(c: ColumnOrName) -> Column:
     )
 
 
-def epoch_nanos(c: ColumnOrName) -> Column:
+def epoch_nanos(c: ColumnOrName, zones: dict[str, int] | None = None) -> Column:
     """Capture time text as exact UTC nanoseconds since 1970; null when it does not parse.
 
     Accepts ISO 'YYYY-MM-DD HH:MM:SS[.fraction]' (zone-less means UTC) and the analyzer's
     'Mon D, YYYY HH:MM:SS[.fraction] UTC' with runs of spaces. A fraction of 1 to 9 digits is
     right-padded to nanoseconds. The arithmetic is integral throughout, so no digit is lost,
-    and the result does not depend on the session time zone.
+    and the result does not depend on the session time zone. ``zones`` names further zones that may
+    stand for UTC at the end, with their offsets in hours (``{"CST": 8}``).
     """
     s = F.regexp_replace(F.trim(_col(c)), " +", " ")
+    ahead = F.lit(0)
+    for zone, hours in (zones or {}).items():
+        ends = s.endswith(f" {zone}")
+        ahead = F.when(ends, F.lit(hours * 3600)).otherwise(ahead)
+        s = F.when(ends, F.concat(F.substring(s, F.lit(1), F.length(s) - len(zone)), F.lit("UTC"))).otherwise(s)
     is_iso = s.rlike(ISO_TIME_PATTERN)
     is_analyzer = s.rlike(ANALYZER_TIME_PATTERN)
     parts = F.split(s, " ")
@@ -123,7 +131,7 @@ def epoch_nanos(c: ColumnOrName) -> Column:
     days = F.unix_date(F.try_to_date(date_text, "yyyy-MM-dd")).cast("long")
     day_seconds = hours * 3600 + minutes * 60 + seconds
     valid_clock = (hours < 24) & (minutes < 60) & (seconds < 60)
-    total_seconds = days * 86400 + day_seconds
+    total_seconds = days * 86400 + day_seconds - ahead
     nanos = F.try_add(F.try_multiply(total_seconds, F.lit(NANOS_PER_SECOND)), frac_ns)
     return F.when(valid_clock, nanos)
 

@@ -88,8 +88,8 @@ def latest_delivery(df: DataFrame, order_col: str = "ingested_at", key=PACKET_ID
     return latest.select(*key, *[F.col(f"_latest.{c}").alias(c) for c in [order_col, *rest]])
 
 
-def parse_packet_fields(df: DataFrame) -> DataFrame:
-    """Typed packet values from (unwrapped) raw text: features, protocol, ports and time."""
+def parse_packet_fields(df: DataFrame, zones: dict[str, int] | None = None) -> DataFrame:
+    """Typed packet values from (unwrapped) raw text: features, protocol, ports and time (see ``epoch_nanos``)."""
     protocol = transport_protocol()
     src_port, dst_port = transport_ports(protocol)
     passthrough = [c for c in df.columns if c not in _PARSED_FROM and c not in PACKET_ID]
@@ -101,33 +101,38 @@ def parse_packet_fields(df: DataFrame) -> DataFrame:
         "ip_dst",
         dst_port.alias("dst_port"),
         protocol.alias("protocol"),
-        epoch_nanos("frame_time").alias("timestamp_ns"),
+        epoch_nanos("frame_time", zones).alias("timestamp_ns"),
         *passthrough,
     )
 
 
 def selected_deliveries(raw: DataFrame, app_selection: DataFrame) -> DataFrame:
-    """Raw rows of selected apps, labelled with app and action, as delivered (repeats kept)."""
-    rows = with_file_labels(raw.select(*PACKET_ID, *RAW_COLUMNS[1:], "ingested_at"))
+    """Raw IP rows of selected apps, labelled with app and action, as delivered (repeats kept).
+
+    Deliveries without an IP header are no version of a packet, so they go before any is chosen.
+    """
+    rows = with_file_labels(drop_non_ip(raw).select(*PACKET_ID, *RAW_COLUMNS[1:], "ingested_at"))
     return keep_selected_apps(rows, app_selection)
 
 
-def candidates_from_deliveries(latest: DataFrame) -> DataFrame:
+def candidates_from_deliveries(latest: DataFrame, zones: dict[str, int] | None = None) -> DataFrame:
     """Typed candidate rows from deliveries that are already one per frame.
 
     No shuffle: non-IP and loopback frames are dropped and fields parsed row by row.
     """
     rows = drop_loopback(unwrap_inner_header(drop_non_ip(latest)))
-    return parse_packet_fields(rows.drop("ip_proto", "tcp_option_kind", "tcp_option_len"))
+    return parse_packet_fields(rows.drop("ip_proto", "tcp_option_kind", "tcp_option_len"), zones)
 
 
-def candidate_packets(raw: DataFrame, app_selection: DataFrame) -> DataFrame:
+def candidate_packets(
+    raw: DataFrame, app_selection: DataFrame, zones: dict[str, int] | None = None
+) -> DataFrame:
     """Typed rows of selected apps that carry IP and are not loopback, one per frame.
 
     A frame delivered more than once counts once, as its latest delivery. Apps are not yet
     gated, so rows with an unparseable time or a null destination are still present.
     """
-    return candidates_from_deliveries(latest_delivery(selected_deliveries(raw, app_selection)))
+    return candidates_from_deliveries(latest_delivery(selected_deliveries(raw, app_selection)), zones)
 
 
 def bad_row_flags(candidates: DataFrame) -> DataFrame:

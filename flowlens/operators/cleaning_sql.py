@@ -23,6 +23,9 @@ SELECT * EXCLUDE (rn) FROM (
 ) WHERE rn = 1
 """
 
+# The latest delivery of each frame among those with an IP header.
+LATEST_IP_DELIVERY_SQL = LATEST_DELIVERY_SQL.replace("FROM packets", "FROM packets WHERE ip_src IS NOT NULL")
+
 
 def _num(c: str) -> str:
     t = f"trim({c})"
@@ -35,7 +38,8 @@ def _num(c: str) -> str:
 
 def _port(c: str) -> str:
     d = f"TRY_CAST({c} AS DOUBLE)"
-    return f"CASE WHEN {d} = floor({d}) AND {d} BETWEEN 0 AND 65535 THEN {d}::INTEGER END"
+    plain = f"translate(trim({c}), '0123456789.', '') = ''"
+    return f"CASE WHEN {plain} AND {d} = floor({d}) AND {d} BETWEEN 0 AND 65535 THEN {d}::INTEGER END"
 
 
 def _inner(c: str) -> str:
@@ -108,7 +112,7 @@ FROM ({time_parts(f'''(
     CASE WHEN tcp_len IS NOT NULL THEN 'TCP' WHEN udp_length IS NOT NULL THEN 'UDP' ELSE 'Unknown' END AS protocol
   FROM (
     SELECT *, {APP_OF_NAME_SQL.format(n="source_file")} AS app, {ACTION_OF_NAME_SQL.format(n="source_file")} AS action
-    FROM ({LATEST_DELIVERY_SQL})
+    FROM ({LATEST_IP_DELIVERY_SQL})
   )
   WHERE ip_src IS NOT NULL
     AND app IN (SELECT app FROM app_selection WHERE selected)

@@ -20,7 +20,7 @@ from flowlens.operators.cleaning import (
     latest_delivery,
     unwrap_inner_header,
 )
-from flowlens.schema import FEATURES, NESTED_IP_FIELDS, PACKET_ID, RAW_COLUMNS
+from flowlens.schema import FEATURES, NESTED_IP_FIELDS, PACKET_ID
 
 NANOS_PER_HOUR = 3600 * 1_000_000_000
 
@@ -37,14 +37,12 @@ def epoch_micros(df: DataFrame, name: str) -> Column:
 
 def frames(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per frame (its latest delivery) with the given raw columns."""
-    whole = latest_delivery(raw.select(*PACKET_ID, *RAW_COLUMNS[1:], "ingested_at"))
-    return whole.select(*PACKET_ID, *columns)
+    return latest_delivery(raw.select(*PACKET_ID, *columns, "ingested_at")).select(*PACKET_ID, *columns)
 
 
 def ip_frames(raw: DataFrame, *columns: str) -> DataFrame:
-    """One row per frame that carries IP, with the given raw columns."""
-    wanted = list(dict.fromkeys(["ip_src", *columns]))
-    return drop_non_ip(frames(raw, *wanted)).select(*PACKET_ID, *columns)
+    """One row per frame delivered with an IP header (the latest such delivery), with the given raw columns."""
+    return frames(drop_non_ip(raw), *columns)
 
 
 def protocol_of_frames(raw: DataFrame) -> DataFrame:

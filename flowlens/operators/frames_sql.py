@@ -6,6 +6,7 @@ from flowlens.operators.cleaning_sql import (
     CLEAN_PACKETS_SQL,
     EPOCH_NANOS_SQL,
     LATEST_DELIVERY_SQL,
+    LATEST_IP_DELIVERY_SQL,
     _FEATURES,
     _inner,
     _num,
@@ -17,7 +18,7 @@ _NESTED = ("ip_src", "ip_dst", "ip_hdr_len", "ip_len", "ip_ttl", "ip_dsfield_ecn
 _PROTOCOL = "CASE WHEN tcp_len IS NOT NULL THEN 'TCP' WHEN udp_length IS NOT NULL THEN 'UDP' ELSE 'Unknown' END"
 
 # One row per frame carrying IP (latest delivery).
-_IP_FRAMES = f"SELECT * FROM ({LATEST_DELIVERY_SQL}) WHERE ip_src IS NOT NULL"
+_IP_FRAMES = f"SELECT * FROM ({LATEST_IP_DELIVERY_SQL})"
 
 # IP frames with inner-header values.
 _UNWRAPPED = f"SELECT * REPLACE ({', '.join(f'{_inner(c)} AS {c}' for c in _NESTED)}) FROM ({_IP_FRAMES})"

@@ -61,7 +61,9 @@ def flow_sequence(
     keyed = _bucketed(packets, bucket_ns)
     in_bucket = Window.partitionBy(*FLOW_KEY, _BUCKET).orderBy(*FLOW_ORDER)
     upto_here = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after_here = in_bucket.rowsBetween(1, Window.unboundedFollowing)
+    # Seen from the end, the rows after a packet are the running frame before it: one pass.
+    after_here = Window.partitionBy(*FLOW_KEY, _BUCKET).orderBy(F.col("_lp").desc())
+    after_here = after_here.rowsBetween(Window.unboundedPreceding, -1)
 
     local = keyed.withColumns(
         {
@@ -92,7 +94,7 @@ def flow_sequence(
     )
     by_bucket = Window.partitionBy(*FLOW_KEY).orderBy(_BUCKET)
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    later = by_bucket.rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*FLOW_KEY).orderBy(F.col(_BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summary = summary.withColumns(
         {

@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators import cleaning, features, frames, quality
 from flowlens.plans.store import ArtifactStore
 from flowlens.schema import CLEAN_PACKET_SCHEMA, PACKET_ID
+from flowlens.sources.captures import rows_of_lines
 from flowlens.sources.tables import read_app_selection, read_capture_files, read_packets
 
+# Zone names that capture times may end in besides UTC, with their offset in hours.
+CAPTURE_ZONES = {"CST": 8}
+
 
 def clean_packets(spark: SparkSession, folder: str) -> DataFrame:
     """The clean packet table of a capture set.
@@ -42,25 +45,39 @@ def prepare_packets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_clean_packets(spark: SparkSession, folder: str) -> str:
-    """Write the clean packet table and the excluded files to a new run; returns the run.
-
-    The candidate rows feed both outputs, so they are kept (memory, spilling to disk) for the
-    two writes instead of being de-duplicated twice.
-    """
+    """Write the clean packet table and the excluded files to a new run; returns the run."""
     store = ArtifactStore.for_folder(spark, folder)
     run = store.new_run("packets")
-    raw, selection = read_packets(spark, folder), read_app_selection(spark, folder)
-    candidates = cleaning.candidate_packets(raw, selection).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cleaning.app_integrity_gate(candidates).write.parquet(os.path.join(run, "excluded_files"))
-        clean = cleaning.gate_apps(candidates, selection).select(*CLEAN_PACKET_SCHEMA.fieldNames())
-        clean.write.parquet(os.path.join(run, "clean"))
-    finally:
-        candidates.unpersist()
+    _write_clean(read_packets(spark, folder), read_app_selection(spark, folder), run)
     store.publish("packets", run)
     return run
 
 
+def _write_clean(raw: DataFrame, selection: DataFrame, run: str, zones: dict[str, int] | None = None) -> None:
+    """Clean raw rows below ``run``: ``candidates``, which feed both outputs, ``excluded_files`` and ``clean``."""
+    spark, path = raw.sparkSession, os.path.join(run, "candidates")
+    candidates = cleaning.candidate_packets(raw, selection, zones)
+    candidates.write.parquet(path)
+    candidates = spark.read.schema(candidates.schema).parquet(path)
+    cleaning.app_integrity_gate(candidates).write.parquet(os.path.join(run, "excluded_files"))
+    clean = cleaning.gate_apps(candidates, selection).select(*CLEAN_PACKET_SCHEMA.fieldNames())
+    clean.write.parquet(os.path.join(run, "clean"))
+
+
+def ingest_capture_files(spark: SparkSession, folder: str, zones: dict[str, int] = CAPTURE_ZONES) -> DataFrame:
+    """Clean packets of newly received capture files, whose CSV text is in ``capture_lines``.
+
+    Files are read by their own headers; one that lacks a required field stops the job. The clean
+    table and the files that exclude their app are written to a new run of the capture set's store.
+    """
+    lines = spark.read.parquet(os.path.join(folder, "capture_lines.parquet"))
+    selection = read_app_selection(spark, folder)
+    run = ArtifactStore.for_folder(spark, folder).new_run("ingested")
+    chosen = cleaning.keep_selected_apps(cleaning.with_file_labels(lines, "file_name"), selection)
+    _write_clean(rows_of_lines(chosen), selection, run, zones)
+    return spark.read.schema(CLEAN_PACKET_SCHEMA).parquet(os.path.join(run, "clean"))
+
+
 def stored_clean_packets(spark: SparkSession, folder: str) -> DataFrame:
     """The newest written clean packet table of a capture set, written first if there is none."""
     run = ArtifactStore.for_folder(spark, folder).latest("packets") or write_clean_packets(spark, folder)

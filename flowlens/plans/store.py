@@ -66,7 +66,8 @@ class ArtifactStore:
         earlier contents of the folder are never reused.
         """
         name = os.path.basename(os.path.normpath(folder)) or "captures"
-        key = f"{os.path.abspath(folder)}|{input_fingerprint(spark, folder)}"
+        place = folder if "://" in folder else os.path.abspath(folder)
+        key = f"{place}|{input_fingerprint(spark, folder)}"
         digest = hashlib.sha1(key.encode()).hexdigest()[:16]
         return cls(spark, work_path(spark, "flowlens", f"{name}-{digest}"))
 

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import csv
+import io
 import os
 
+import pytest
+
 from flowlens.schema import REQUIRED_CAPTURE_FIELDS, column_name
-from flowlens.sources.captures import capture_headers, list_capture_files, read_capture_directory
+from flowlens.functions import epoch_nanos
+from flowlens.operators.cleaning import prepare_packets
+from flowlens.sources.captures import capture_headers, list_capture_files, read_capture_directory, rows_of_lines
+from flowlens.sources.tables import read_app_selection, read_packets
 from tests.rows import raw_row
 
 
@@ -22,13 +28,12 @@ def test_reads_every_layout_by_name(spark, scratch):
     usual = list(REQUIRED_CAPTURE_FIELDS)
     reordered = list(reversed(usual))
     extra = ["eth.src"] + usual + ["frame.protocols"]
-    missing = [f for f in usual if f != "tcp.urgent_pointer"]
     # Rows made up for the test, with tunnelled (quoted, comma-listed) IP fields.
     files = {
         "chat_send_1.csv": (usual, [raw_row("chat_send_1.csv", 1), raw_row("chat_send_1.csv", 2, ip_src="192.0.2.1,10.0.0.1")]),
         "météo_a+b_1.csv": (reordered, [raw_row("météo_a+b_1.csv", 1, tcp_len="0")]),
         "Zoom_call_1.csv": (extra, [raw_row("Zoom_call_1.csv", 7, ip_ttl="255,64")]),
-        "relay_x_1.csv": (missing, [raw_row("relay_x_1.csv", 3, tcp_urgent_pointer="9")]),
+        "chat room+_a 1.csv": (usual, [raw_row("chat room+_a 1.csv", 3)]),
         "empty_x_1.csv": (usual, []),
     }
     for name, (fields, rows) in files.items():
@@ -38,10 +43,44 @@ def test_reads_every_layout_by_name(spark, scratch):
     headers = capture_headers(spark, [r["path"] for r in listing.collect()])
     assert headers.count() == len(files)
     got = {(r["source_file"], r["frame_number"]): r for r in read_capture_directory(spark, scratch).collect()}
-    assert sorted(got) == [("Zoom_call_1.csv", 7), ("chat_send_1.csv", 1), ("chat_send_1.csv", 2),
-                           ("météo_a+b_1.csv", 1), ("relay_x_1.csv", 3)]
+    assert sorted(got) == sorted([("Zoom_call_1.csv", 7), ("chat_send_1.csv", 1), ("chat_send_1.csv", 2),
+                           ("météo_a+b_1.csv", 1), ("chat room+_a 1.csv", 3)])
     assert got[("chat_send_1.csv", 2)]["ip_src"] == "192.0.2.1,10.0.0.1"
     assert got[("météo_a+b_1.csv", 1)]["tcp_len"] == "0"
     assert got[("Zoom_call_1.csv", 7)]["ip_ttl"] == "255,64"
-    assert got[("relay_x_1.csv", 3)]["tcp_urgent_pointer"] is None
+    assert got[("chat room+_a 1.csv", 3)]["tcp_urgent_pointer"] is None
     assert got[("chat_send_1.csv", 1)]["frame_time"] == "2026-03-03 00:00:00.000000000"
+
+
+def test_missing_required_field_stops_the_read(spark, scratch):
+    fields = [f for f in REQUIRED_CAPTURE_FIELDS if f != "ip.src"]
+    _write(os.path.join(scratch, "chat_a_1.csv"), fields, [raw_row("chat_a_1.csv", 1)])
+    with pytest.raises(ValueError, match="chat_a_1.csv: ip.src"):
+        read_capture_directory(spark, scratch)
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_lines_give_the_same_packets_as_the_table(spark, smallest, quoting):
+    raw, selection = read_packets(spark, smallest), read_app_selection(spark, smallest)
+    files = {}
+    for row in raw.orderBy("source_file", "frame_number", "ingested_at").collect():
+        files.setdefault(row["source_file"], []).append(row)
+    lines = []
+    for k, (name, rows) in enumerate(files.items()):
+        # Every file orders its fields differently and has one more, with a comma and a quote in it.
+        fields = [*REQUIRED_CAPTURE_FIELDS[k % 25 :], "_ws.col.Info", *REQUIRED_CAPTURE_FIELDS[: k % 25]]
+        out = io.StringIO()
+        writer = csv.writer(out, quoting=quoting, lineterminator="\n")
+        writer.writerow(fields)
+        for r in rows:
+            writer.writerow(['a, "b"' if f.startswith("_") else r[column_name(f)] for f in fields])
+        lines += [(name, i + 1, line) for i, line in enumerate(out.getvalue().splitlines())]
+    table = spark.createDataFrame(lines, "file_name string, line_number long, line string")
+    got, expected = prepare_packets(rows_of_lines(table), selection), prepare_packets(raw, selection)
+    assert got.count() == expected.count() > 0 and got.exceptAll(expected).count() == 0
+
+
+def test_times_in_a_named_zone(spark):
+    times = spark.createDataFrame([("Mar  3, 2026 08:00:00.5 CST",), ("2026-03-03 00:00:00.5",), ("2026-03-03 00:00:00 PST",)], "t string")
+    got = [r[0] for r in times.select(epoch_nanos("t", {"CST": 8})).collect()]
+    assert got == [1772496000_500000000, 1772496000_500000000, None]
