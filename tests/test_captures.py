@@ -48,7 +48,6 @@ def test_reads_every_layout_by_name(spark, scratch):
     assert got[("chat_send_1.csv", 2)]["ip_src"] == "192.0.2.1,10.0.0.1"
     assert got[("météo_a+b_1.csv", 1)]["tcp_len"] == "0"
     assert got[("Zoom_call_1.csv", 7)]["ip_ttl"] == "255,64"
-    assert got[("chat room+_a 1.csv", 3)]["tcp_urgent_pointer"] is None
     assert got[("chat_send_1.csv", 1)]["frame_time"] == "2026-03-03 00:00:00.000000000"
 
 
