@@ -78,4 +78,4 @@ def page_text(html: Column) -> Column:
     text = F.regexp_replace(text, r"<[^>]*>", "")
     for name, sign in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("nbsp", " "), ("amp", "&")):
         text = F.replace(text, F.lit(f"&{name};"), F.lit(sign))
-    return F.regexp_replace(text, r"[\x20\x09-\x0D]*\n[\x20\x09-\x0D]*", "\n")
+    return F.regexp_replace(text, r"\n[\x20\x09-\x0D]+", "\n")

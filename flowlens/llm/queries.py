@@ -18,6 +18,7 @@ from flowlens.llm.near_duplicates import near_duplicates
 from flowlens.llm.outliers import judge_quality
 from flowlens.llm.packing import pack_examples
 from flowlens.llm.quality import score_quality
+from flowlens.llm.tables import stored
 from flowlens.llm.token_counts import count_tokens
 from flowlens.llm.toxicity import learn_lexicon, score_toxicity
 
@@ -82,7 +83,8 @@ def page_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text of every web page without its site's boilerplate lines."""
     pages = table(spark, folder, "pages")
     pages = pages.select("page_id", page_host(F.col("url")).alias("host"), page_text(F.col("html")).alias("text"))
-    return drop_boilerplate(pages, F.col("host"), "page_id")
+    # The text is needed for counting lines and for dropping them, but taken out of the HTML once.
+    return drop_boilerplate(stored(pages, "page-text"), F.col("host"), "page_id")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
