@@ -24,8 +24,8 @@ RATIO = 0.05
 LEAST_PAGES = 3
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
 
 
 def site_boilerplate(df: DataFrame, id_col: str, site: Column, text_col: str, ratio: float, least_pages: int) -> DataFrame:
@@ -33,8 +33,8 @@ def site_boilerplate(df: DataFrame, id_col: str, site: Column, text_col: str, ra
     pages = df.select(site.alias("site"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("page"), F.col(text_col).alias("t"))
     whole = pages.where("t is not null").select(F.col("site").alias("of"), "page").distinct()
     totals = whole.groupBy("of").agg(F.count(F.lit(1)).alias("pages"))
-    filled = F.filter(F.split("t", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    lines = pages.select("site", "id", "page", F.explode(F.array_distinct(F.transform(filled, _line_hash))).alias("line"))
+    filled = F.filter(F.transform(F.split("t", "\n"), _bare), lambda x: x != "")
+    lines = pages.select("site", "id", "page", F.explode(F.array_distinct(F.transform(filled, lambda x: F.xxhash64(x)))).alias("line"))
     once = lines.groupBy("site", "line", "page").agg(F.min("id").alias("id"))
     counts = once.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("keeper"))
     counts = counts.where(F.col("n") >= least_pages).join(totals, F.col("site").eqNullSafe(F.col("of")))
@@ -56,7 +56,7 @@ def drop_boilerplate(
     rows = df.join(per_site, site.eqNullSafe(F.col("_site")), "left")
 
     def stays(line: Column) -> Column:
-        return let(_line_hash(line), lambda h: ~F.exists("_frequent", lambda f: (f["line"] == h) & ~f["keeper"].eqNullSafe(F.col(id_col))))
+        return let(F.xxhash64(_bare(line)), lambda h: ~F.exists("_frequent", lambda f: (f["line"] == h) & ~f["keeper"].eqNullSafe(F.col(id_col))))
 
     lines = F.split(text_col, "\n")
     kept = F.when(F.col("_frequent").isNull(), lines).otherwise(F.filter(lines, stays))
