@@ -6,35 +6,46 @@ from flowlens.operators.cleaning_sql import (
     CLEAN_PACKETS_SQL,
     EPOCH_NANOS_SQL,
     LATEST_DELIVERY_SQL,
-    LATEST_IP_DELIVERY_SQL,
     _FEATURES,
     _inner,
     _num,
     _port,
     time_parts,
 )
+from flowlens.schema import RAW_COLUMNS
 
 _NESTED = ("ip_src", "ip_dst", "ip_hdr_len", "ip_len", "ip_ttl", "ip_dsfield_ecn", "ip_frag_offset")
 _PROTOCOL = "CASE WHEN tcp_len IS NOT NULL THEN 'TCP' WHEN udp_length IS NOT NULL THEN 'UDP' ELSE 'Unknown' END"
 
-# One row per frame carrying IP (latest delivery).
-_IP_FRAMES = f"SELECT * FROM ({LATEST_IP_DELIVERY_SQL})"
 
-# IP frames with inner-header values.
-_UNWRAPPED = f"SELECT * REPLACE ({', '.join(f'{_inner(c)} AS {c}' for c in _NESTED)}) FROM ({_IP_FRAMES})"
 
-TRANSPORT_PROTOCOL_SQL = f"SELECT source_file, frame_number, {_PROTOCOL} AS protocol FROM ({_IP_FRAMES})"
+def _latest(*columns: str, where: str = "ip_src IS NOT NULL") -> str:
+    """One row per frame, the latest delivery; ties are broken by the columns that the job reads."""
+    ties = "".join(f", {c} DESC NULLS LAST" for c in RAW_COLUMNS if c in columns)
+    return f"""SELECT * FROM packets WHERE {where} QUALIFY row_number() OVER (
+      PARTITION BY source_file, frame_number ORDER BY ingested_at DESC{ties}) = 1"""
+
+
+
+def _unwrapped(*columns: str) -> str:
+    """IP frames with inner-header values."""
+    return f"SELECT * REPLACE ({', '.join(f'{_inner(c)} AS {c}' for c in _NESTED)}) FROM ({_latest(*_NESTED, *columns)})"
+
+
+TRANSPORT_PROTOCOL_SQL = f"SELECT source_file, frame_number, {_PROTOCOL} AS protocol FROM ({_latest('tcp_len', 'udp_length')})"
+
+_PORT_FIELDS = ("tcp_len", "udp_length", "tcp_srcport", "tcp_dstport", "udp_srcport", "udp_dstport")
 
 TRANSPORT_PORTS_SQL = f"""
 SELECT source_file, frame_number, protocol,
   CASE WHEN protocol = 'TCP' THEN {_port('tcp_srcport')} WHEN protocol = 'UDP' THEN {_port('udp_srcport')} END AS src_port,
   CASE WHEN protocol = 'TCP' THEN {_port('tcp_dstport')} WHEN protocol = 'UDP' THEN {_port('udp_dstport')} END AS dst_port
-FROM (SELECT *, {_PROTOCOL} AS protocol FROM ({_IP_FRAMES}))
+FROM (SELECT *, {_PROTOCOL} AS protocol FROM ({_latest(*_PORT_FIELDS)}))
 """
 
 EPOCH_NANOS_SQL_QUERY = f"""
 SELECT source_file, frame_number, {EPOCH_NANOS_SQL} AS timestamp_ns
-FROM ({time_parts(f'({LATEST_DELIVERY_SQL})')})
+FROM ({time_parts(f"({_latest('frame_time', where='true')})")})
 """
 
 NANOS_TO_TIMESTAMP_SQL = f"""
@@ -42,15 +53,15 @@ SELECT source_file, frame_number, timestamp_ns, make_timestamp(timestamp_ns // 1
 FROM ({EPOCH_NANOS_SQL_QUERY})
 """
 
-UNWRAP_INNER_HEADER_SQL = f"SELECT source_file, frame_number, {', '.join(_NESTED)} FROM ({_UNWRAPPED})"
+UNWRAP_INNER_HEADER_SQL = f"SELECT source_file, frame_number, {', '.join(_NESTED)} FROM ({_unwrapped()})"
 
 _NOT_LOOPBACK = "ip_src IS DISTINCT FROM '127.0.0.1' AND ip_dst IS DISTINCT FROM '127.0.0.1'"
 
-DROP_LOOPBACK_SQL = f"SELECT source_file, frame_number, ip_src, ip_dst FROM ({_UNWRAPPED}) WHERE {_NOT_LOOPBACK}"
+DROP_LOOPBACK_SQL = f"SELECT source_file, frame_number, ip_src, ip_dst FROM ({_unwrapped()}) WHERE {_NOT_LOOPBACK}"
 
 NUMERIC_FEATURES_SQL = f"""
 SELECT source_file, frame_number, {', '.join(f'{_num(f)} AS {f}' for f in _FEATURES)}
-FROM ({_UNWRAPPED}) WHERE {_NOT_LOOPBACK}
+FROM ({_unwrapped(*_FEATURES)}) WHERE {_NOT_LOOPBACK}
 """
 
 DROP_NON_IP_SQL = "SELECT source_file, frame_number, ip_src, ip_dst, ingested_at FROM packets WHERE ip_src IS NOT NULL"
@@ -96,10 +107,11 @@ FILE_QUALITY_REPORT_SQL = f"""
 WITH raw AS (
   SELECT source_file, count(*) AS raw_rows FROM packets GROUP BY source_file
 ), frames AS (
-  SELECT source_file, count(*) AS frames, count(*) FILTER (WHERE ip_src IS NULL) AS non_ip
-  FROM ({LATEST_DELIVERY_SQL}) GROUP BY source_file
+  SELECT source_file, count(*) AS frames, count(*) FILTER (WHERE NOT ip) AS non_ip
+  FROM (SELECT source_file, bool_or(ip_src IS NOT NULL) AS ip FROM packets GROUP BY source_file, frame_number)
+  GROUP BY source_file
 ), loop AS (
-  SELECT source_file, count(*) AS loopback FROM ({_UNWRAPPED}) WHERE NOT ({_NOT_LOOPBACK}) GROUP BY source_file
+  SELECT source_file, count(*) AS loopback FROM ({_unwrapped()}) WHERE NOT ({_NOT_LOOPBACK}) GROUP BY source_file
 ), bad AS (
   SELECT source_file, count(*) AS bad_rows FROM ({CANDIDATE_PACKETS_SQL})
   WHERE timestamp_ns IS NULL OR ip_dst IS NULL GROUP BY source_file

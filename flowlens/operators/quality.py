@@ -20,11 +20,11 @@ def file_quality_report(raw: DataFrame, capture_files: DataFrame, app_selection:
     zeros. The sets of selected and of excluded apps are bounded by the app selection table.
     """
     lo = F.lit(LOOPBACK_ADDRESS)
-    # The latest delivery of each frame, ties broken by the capture fields in column order.
+    # The latest delivery of each frame with an IP header, ties broken by the capture fields in order.
     fields = [c for c in RAW_COLUMNS if c not in PACKET_ID]
     per_frame = raw.groupBy(*PACKET_ID).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.max(F.struct("ingested_at", *fields)).alias("_r"),
+        F.max(F.when(F.col("ip_src").isNotNull(), F.struct("ingested_at", *fields))).alias("_r"),
     )
     src = inner_header_value(F.col("_r.ip_src"))
     dst = inner_header_value(F.col("_r.ip_dst"))
