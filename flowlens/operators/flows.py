@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions import floor_div
 from flowlens.operators.common import sorted_distinct, with_flow_key
 from flowlens.operators.sequence import DEFAULT_BUCKET_NS, flow_sequence
 from flowlens.schema import BURST_GAP_US, FLOW_KEY, PACKET_ID
@@ -210,3 +211,66 @@ def approx_distinct_flows(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate("_flows").alias("flows"),
         F.hll_sketch_estimate(F.hll_union("_src", "_dst")).alias("addresses"),
     )
+
+
+def flow_bucket_profile(clean: DataFrame, widths: tuple[int, ...] = (1, 10, 60, 600, 3600)) -> DataFrame:
+    """Per flow and bucket width (whole seconds): buckets used, the fullest one and packet rates.
+
+    Shows which width keeps the ordered jobs' tasks small. Packets are counted per second once; the
+    wider buckets add those counts up.
+    """
+    second = floor_div(F.col("timestamp_ns"), 1_000_000_000).alias("_s")
+    seconds = with_flow_key(clean).groupBy(*FLOW_KEY, second).agg(F.count(F.lit(1)).alias("n"))
+    wide = seconds.withColumn("width_seconds", F.explode(F.array(*map(F.lit, widths))))
+    bucket = F.floor(F.col("_s") / F.col("width_seconds")).alias("_b")
+    buckets = wide.groupBy(*FLOW_KEY, "width_seconds", bucket).agg(F.sum("n").alias("n"))
+    profile = buckets.groupBy(*FLOW_KEY, "width_seconds").agg(
+        F.sum("n").alias("packets"), F.count(F.lit(1)).alias("buckets"), F.max("n").alias("max_packets")
+    )
+    return profile.withColumns(
+        {
+            "mean_rate": F.col("packets") / (F.col("buckets") * F.col("width_seconds")),
+            "max_rate": F.col("max_packets") / F.col("width_seconds"),
+        }
+    )
+
+
+def connection_summary(clean: DataFrame) -> DataFrame:
+    """Both directions of each connection: who opened it, traffic each way, time to the first answer.
+
+    The two endpoints in a fixed order name the connection, so one grouped aggregation that combines
+    map-side sees both directions, however many packets a connection has.
+    """
+    source = F.struct("ip_src", "src_port")
+    target = F.struct(F.col("ip_dst").alias("ip_src"), F.col("dst_port").alias("src_port"))
+    rows = with_flow_key(clean).select(
+        "protocol",
+        F.least(source, target).alias("_low"),
+        F.greatest(source, target).alias("_high"),
+        (source <= target).alias("_up"),
+        F.struct("timestamp_ns", "source_file", "frame_number", (source <= target).alias("up")).alias("_packet"),
+        F.coalesce("ip_len", F.lit(0.0)).alias("_bytes"),
+    )
+    up, down = F.col("_up"), ~F.col("_up")
+    both = rows.groupBy("protocol", "_low", "_high").agg(
+        F.min("_packet").alias("_first"),
+        *(F.count_if(side).alias(f"_n{i}") for i, side in enumerate((up, down))),
+        *(F.sum(F.when(side, F.col("_bytes")).otherwise(0.0)).alias(f"_b{i}") for i, side in enumerate((up, down))),
+        *(F.min(F.when(side, F.col("_packet.timestamp_ns"))).alias(f"_t{i}") for i, side in enumerate((up, down))),
+    )
+    opened_up = F.col("_first.up")
+    pick = lambda a, b: F.when(opened_up, F.col(a)).otherwise(F.col(b))
+    both = both.withColumns({"_client": pick("_low", "_high"), "_server": pick("_high", "_low")})
+    return both.select(
+        F.col("_client.ip_src").alias("client_ip"),
+        F.col("_client.src_port").alias("client_port"),
+        F.col("_server.ip_src").alias("server_ip"),
+        F.col("_server.src_port").alias("server_port"),
+        "protocol",
+        pick("_n0", "_n1").alias("packets_out"),
+        pick("_n1", "_n0").alias("packets_in"),
+        pick("_b0", "_b1").alias("bytes_out"),
+        pick("_b1", "_b0").alias("bytes_in"),
+        F.col("_first.timestamp_ns").alias("start_ns"),
+        (pick("_t1", "_t0") - F.col("_first.timestamp_ns")).alias("answer_ns"),
+    )

@@ -134,3 +134,30 @@ SELECT {FLOW}, count(*) AS packets, list_sort(list(DISTINCT app)) AS apps,
 FROM seq GROUP BY {FLOW} HAVING count(DISTINCT app) >= 2
 """
 )
+
+FLOW_BUCKET_PROFILE_SQL = with_clean(f"""
+, buckets AS (
+  SELECT ip_src, coalesce(src_port, 0) AS src_port, ip_dst, coalesce(dst_port, 0) AS dst_port, protocol,
+    width_seconds, timestamp_ns // (width_seconds::BIGINT * 1000000000) AS b, count(*) AS n
+  FROM clean, (SELECT unnest([1, 10, 60, 600, 3600])::INTEGER AS width_seconds) GROUP BY ALL
+)
+SELECT {FLOW}, width_seconds, sum(n)::BIGINT AS packets, count(*) AS buckets, max(n) AS max_packets,
+  sum(n) / (count(*) * width_seconds) AS mean_rate, max(n) / width_seconds AS max_rate
+FROM buckets GROUP BY {FLOW}, width_seconds
+""")
+
+CONNECTION_SUMMARY_SQL = with_clean("""
+, ends AS (
+  SELECT *, {'ip': ip_src, 'port': coalesce(src_port, 0)} AS s, {'ip': ip_dst, 'port': coalesce(dst_port, 0)} AS d FROM clean
+), opened AS (
+  SELECT *, first_value(s) OVER w AS client, first_value(d) OVER w AS server, first_value(timestamp_ns) OVER w AS start_ns
+  FROM ends
+  WINDOW w AS (PARTITION BY protocol, least(s, d), greatest(s, d) ORDER BY timestamp_ns, source_file, frame_number)
+)
+SELECT client.ip AS client_ip, client.port AS client_port, server.ip AS server_ip, server.port AS server_port, protocol,
+  count(*) FILTER (WHERE s = client) AS packets_out, count(*) FILTER (WHERE s <> client) AS packets_in,
+  coalesce(sum(ip_len) FILTER (WHERE s = client), 0) AS bytes_out,
+  coalesce(sum(ip_len) FILTER (WHERE s <> client), 0) AS bytes_in,
+  start_ns, min(timestamp_ns) FILTER (WHERE s <> client) - start_ns AS answer_ns
+FROM opened GROUP BY protocol, client, server, start_ns
+""")

@@ -101,3 +101,13 @@ def validation_subset(spark: SparkSession, folder: str) -> DataFrame:
     split = sampling.train_test_split(clean_packets(spark, folder).select(*PACKET_ID))
     train = split.where(split["split"] == "train").select(*PACKET_ID)
     return sampling.validation_flag(train)
+
+
+def flow_bucket_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Packet rate of each flow per time bucket at several bucket widths."""
+    return flows.flow_bucket_profile(clean_packets(spark, folder))
+
+
+def connection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Both directions of each connection, with its opener and the time to the first answer."""
+    return flows.connection_summary(clean_packets(spark, folder))

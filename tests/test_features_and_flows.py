@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,10 @@ from flowlens.operators import features, flows
 from flowlens.operators.classifier import split_metrics
 from flowlens.operators.features import FeatureScaler, LabelDictionary
 from flowlens.operators.metrics import class_report
-from flowlens.schema import CLEAN_PACKET_SCHEMA, FEATURES
+from flowlens.operators.common import with_flow_key
+from flowlens.plans import flows as plan_flows
+from flowlens.plans.packets import clean_packets
+from flowlens.schema import CLEAN_PACKET_SCHEMA, FEATURES, FLOW_KEY, PACKET_ID
 
 
 def _clean(spark, rows):
@@ -93,3 +98,24 @@ def test_metrics_golden(spark):
     assert [report[("a", p)]["precision"] for p in "abc"] == pytest.approx([2 / 3, 1 / 2, 0.0])
     assert [report[(t, "a")]["recall"] for t in "abc"] == pytest.approx([1.0, 1 / 2, 0.0])
     assert math.isclose(sum(r["cell_count"] for r in report.values()), 5)
+
+
+def test_approximate_jobs_stay_within_their_error(spark, tables_root):
+    folder = os.path.join(tables_root, "sf0.01")
+    gaps = plan_flows.packet_gaps(spark, folder).join(clean_packets(spark, folder).select(*PACKET_ID, "app"), list(PACKET_ID))
+    sorted_gaps = {}
+    for r in gaps.where("gap_ns is not null").collect():
+        sorted_gaps.setdefault(r["app"], []).append(r["gap_ns"])
+    for r in plan_flows.approx_gap_quantiles(spark, folder).collect():
+        own = sorted(sorted_gaps[r["app"]])
+        assert r["gaps"] == len(own)
+        for share, value in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            low, high = bisect.bisect_left(own, value), bisect.bisect_right(own, value)
+            assert low < high and low - 0.01 * len(own) - 1 <= share * len(own) <= high + 0.01 * len(own) + 1
+    flows_of, addresses = {}, {}
+    for r in with_flow_key(clean_packets(spark, folder)).select("app", *FLOW_KEY).distinct().collect():
+        flows_of.setdefault(r["app"], set()).add(tuple(r)[1:])
+        addresses.setdefault(r["app"], set()).update((r["ip_src"], r["ip_dst"]))
+    for r in plan_flows.approx_distinct_flows(spark, folder).collect():
+        assert abs(r["flows"] - len(flows_of[r["app"]])) <= 0.05 * len(flows_of[r["app"]])
+        assert abs(r["addresses"] - len(addresses[r["app"]])) <= 0.05 * len(addresses[r["app"]])
