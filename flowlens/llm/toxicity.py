@@ -111,6 +111,7 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", toxic_col: str =
     sample = sample.cache()
     sizes = {r.toxic: r.n for r in sample.where("half = 0").groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(sizes) < 2:
+        sample.unpersist()
         return Lexicon({}, None)
 
     def counted(toxic: bool, only: frozenset[str] | None, least: int) -> dict[str, int]:
