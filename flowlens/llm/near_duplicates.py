@@ -3,9 +3,10 @@
 Every distinct shingle set is posted under its signature's (coordinate, value) pairs. Two sets of
 the wanted similarity agree on a known share of the coordinates, so each set need only be posted
 under its rarest few (prefix merging): values that half the corpus shares are never merged. Posting
-lists of families of copies are skipped through instead of merged in full: each member meets the
-list's most central members only, so candidates grow with the members, not with their square.
-Candidates whose sketches agree often enough are confirmed on their full shingle sets.
+lists of families of copies are skipped through instead of merged in full: each member first meets
+the list's most central members only, which links nearly all of a family. Candidates whose sketches
+agree often enough are confirmed on their full shingle sets. Members that are then still outside a
+list's main component are compared with the whole list, in blocks, so that no link is lost.
 
 Defined cases: a null or blank text has no shingles and is linked with nothing; a text of fewer
 words than a shingle is one shingle; rows with equal ids count as one document; a row without an id
@@ -30,7 +31,8 @@ from flowlens.operators.common import broadcast_if_small
 COORDINATES = 128  # sketch length, compared for every candidate pair
 POSTED = 48  # leading coordinates that are posted
 SHORT_LIST = 48  # posting lists up to this length are merged in full
-HUBS = 8  # central members that everyone in a longer list meets
+HUBS = 8  # central members that everyone in a longer list meets first
+BLOCK = 1 << 18  # shingles of a list's members that are compared at once, about
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -152,6 +154,57 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return map_texts(both, lambda it: _similar(it, similarity), f"a {kind}, b {kind}")
 
 
+def _stray_cells(postings: DataFrame, found: DataFrame) -> DataFrame:
+    """``token, i, j, node, component, stray``: who is compared in long lists that hold several components.
+
+    In cell (i, j) the i-th block of members outside the list's main component, the strays, meets the
+    j-th block of all its members.
+    """
+    found = found.toDF("node", "found")
+    long = postings.where(F.col("n") > SHORT_LIST).join(found, "node", "left")
+    long = long.select("token", "node", "n_shingles", F.coalesce("found", "node").alias("component"))
+    parts = long.groupBy("token", "component").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("weight"))
+    lists = parts.groupBy("token").agg(F.max(F.struct("members", "component", "weight")).alias("main"), F.sum("weight").alias("weight"))
+    blocks = lists.where("weight > main.weight").select(
+        "token",
+        F.col("main.component").alias("main"),
+        F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK).alias("stray_blocks"),
+        F.ceil(F.col("weight") / BLOCK).alias("blocks"),
+    )
+    members = long.join(blocks, "token").withColumn("at", F.xxhash64("node"))
+    every = F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1)).alias("i"), F.pmod("at", "blocks").alias("j")
+    stray = F.pmod("at", "stray_blocks").alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j")
+    return members.select("token", *every, "node", "component", F.lit(False).alias("stray")).union(
+        members.where("component <> main").select("token", *stray, "node", "component", F.lit(True))
+    )
+
+
+def _stray_links(cell: pa.Table, similarity: float) -> pa.Table:
+    """Links from the strays of a cell to members of other components, one for each two components."""
+    percent = round(100 * similarity)
+    node, stray = cell["node"].to_pylist(), cell["stray"].to_numpy()
+    component = np.unique(cell["component"].to_pylist(), return_inverse=True)[1]
+    sets = [np.frombuffer(x, np.uint64) for x in cell["shingles"].to_pylist()]
+    size = np.array([len(x) for x in sets])
+    ends = np.cumsum(size)
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    own = np.zeros(len(codes), np.int32)
+    a, b = [], []
+    for x in np.flatnonzero(stray):
+        mine = codes[ends[x] - size[x] : ends[x]]
+        own[mine] = 1
+        common = np.add.reduceat(own[codes], ends - size)
+        own[mine] = 0
+        linked = 100 * common >= percent * (size[x] + size - common)
+        for y in np.flatnonzero(linked & ~stray):
+            if component[y] != component[x]:
+                a.append(node[x])
+                b.append(node[y])
+                component[component == component[y]] = component[x]
+    kind = cell.schema.field("node").type
+    return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind)})
+
+
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -175,27 +228,28 @@ def near_duplicates(
     nodes = stored(
         prints.where("n_shingles > 0 and id is not null")
         .groupBy("digest")
-        .agg(F.min("id").alias("node"), F.min_by(F.struct("posted", "sketch"), "id").alias("s"))
+        .agg(F.min("id").alias("node"), F.min_by(F.struct("n_shingles", "posted", "sketch"), "id").alias("s"))
         .select("digest", "node", "s.*"),
         "shingle-sets",
     )
     sketch = nodes.select("node", "sketch")
+    postings = stored(_postings(nodes, similarity), "postings")
     pairs = (
-        _candidates(_postings(nodes, similarity))
+        _candidates(postings)
         .join(sketch.toDF("a", "x"), "a")
         .join(sketch.toDF("b", "y"), "b")
         .select("a", "b", "x", "y")
         .mapInArrow(_agreeing, f"a {kind}, b {kind}, matches long")
     )
     pairs = stored(pairs.where(F.col("matches") >= _least_matches(COORDINATES, similarity)), "candidates")
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    listed = postings.where(F.col("n") > SHORT_LIST).select("node")
+    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(listed).distinct()
     wanted = source.join(broadcast_if_small(ends), "id", "left_semi")
     sets = stored(map_texts(wanted, lambda it: _sets(it, words), f"node {kind}, shingles binary"), "confirm-sets")
     # First each document's most similar candidate; then only what still leads to another component.
     each = pairs.union(pairs.select("b", "a", "matches")).groupBy("a").agg(F.max(F.struct("matches", "b")).alias("m"))
     first = each.select(F.least("a", "m.b").alias("a"), F.greatest("a", "m.b").alias("b")).distinct()
-    links = stored(_confirmed(first, sets, similarity), "links")
-    found = connected_components(links)
+    found = connected_components(_confirmed(first, sets, similarity))
     rest = (
         pairs.join(first, ["a", "b"], "left_anti")
         .join(found.toDF("a", "ca"), "a", "left")
@@ -203,7 +257,10 @@ def near_duplicates(
         .where("coalesce(ca, a) <> coalesce(cb, b)")
         .select("a", "b")
     )
-    found = connected_components(links.union(_confirmed(rest, sets, similarity)))
+    found = connected_components(found.union(_confirmed(rest, sets, similarity)).toDF("a", "b"))
+    cells = _stray_cells(postings.join(nodes.select("node", "n_shingles"), "node"), found).join(sets, "node")
+    strays = cells.groupBy("token", "i", "j").applyInArrow(lambda cell: _stray_links(cell, similarity), f"a {kind}, b {kind}")
+    found = connected_components(found.union(strays).toDF("a", "b"))
     component = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     result = prints.join(component, (prints.digest == component.digest) & (prints.n_shingles > 0), "left")
     chosen = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))

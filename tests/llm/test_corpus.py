@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from flowlens.llm import near_duplicates as near
 from flowlens.llm import queries
 from flowlens.llm.exact_dedup import mark_duplicates
 from flowlens.llm.exact_dedup_sql import EXACT_DUPLICATES_SQL
@@ -208,7 +209,10 @@ def test_exact_duplicates_match_sql(spark, tables_root, scale):
     assert_same(queries.document_copies(spark, folder), duckdb_result(folder, EXACT_DUPLICATES_SQL))
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("limits", [{}, {"SHORT_LIST": 3, "HUBS": 1, "BLOCK": 2000}])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(near, name, value)
     rng = random.Random(9)
     texts = odd_texts()
     for family in range(6):
