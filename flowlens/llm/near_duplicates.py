@@ -89,18 +89,20 @@ def _least_matches(n: int, similarity: float) -> int:
 
 
 def _postings(sets: DataFrame, similarity: float) -> DataFrame:
-    """``token, lists, node, central``: each set under the rarest coordinates that it must share one of."""
+    """``node, n_shingles, central, token, n``: each set under the rarest coordinates that it must share one of."""
     prefix = POSTED - _least_matches(POSTED, similarity) + 1
-    tokens = sets.select("node", F.posexplode("posted")).select(
-        "node", (F.shiftleft(F.col("pos").cast("long"), 32) + F.col("col")).alias("token")
+    tokens = sets.select("node", "n_shingles", F.posexplode("posted")).select(
+        "node", "n_shingles", (F.shiftleft(F.col("pos").cast("long"), 32) + F.col("col")).alias("token")
     )
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # At most POSTED entries a node; those nobody shares are gone but use up the prefix.
-    own = tokens.join(shared, "token").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("own"))
+    own = tokens.join(shared, "token").groupBy("node").agg(
+        F.first("n_shingles").alias("n_shingles"), F.array_sort(F.collect_list(F.struct("n", "token"))).alias("own")
+    )
     take = F.greatest(F.lit(0), F.size("own") - (POSTED - prefix))
     central = F.size(F.filter("own", lambda x: x["n"] > SHORT_LIST))
-    return own.select("node", central.alias("central"), F.explode(F.slice("own", F.lit(1), take)).alias("p")).select(
-        "node", "central", "p.token", "p.n"
+    return own.select("node", "n_shingles", central.alias("central"), F.explode(F.slice("own", F.lit(1), take)).alias("p")).select(
+        "node", "n_shingles", "central", "p.token", "p.n"
     )
 
 
@@ -258,7 +260,7 @@ def near_duplicates(
         .select("a", "b")
     )
     found = connected_components(found.union(_confirmed(rest, sets, similarity)).toDF("a", "b"))
-    cells = _stray_cells(postings.join(nodes.select("node", "n_shingles"), "node"), found).join(sets, "node")
+    cells = _stray_cells(postings, found).join(sets, "node")
     strays = cells.groupBy("token", "i", "j").applyInArrow(lambda cell: _stray_links(cell, similarity), f"a {kind}, b {kind}")
     found = connected_components(found.union(strays).toDF("a", "b"))
     component = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
