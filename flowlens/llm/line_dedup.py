@@ -2,39 +2,82 @@
 
 A line that a large share of a site's pages repeat (menus, notices, banners) is dropped from all of
 them but the one with the smallest id, so that no text is lost to the corpus. Pages with the same
-whole text count as one page: a page is not boilerplate for having been copied.
+whole text count as one page, and so do near-copies: a page is not boilerplate for having been copied.
+
+Near-copies are told by a bounded sample of each page's word shingles. A page is a copy if other
+pages of its site hold four fifths of them. Copies belong together if they share shingles of middling
+frequency: the most frequent ones may come from a menu, the rarest from an edit.
 
 Few lines can be that frequent: with a ratio r and pages of L lines there are at most L / r per
 site. They travel to the pages, and the pages' text stays where it is.
 
 Defined cases: a null text stays null; lines compare without outer white space, and blank ones stay;
-a null site is a site of its own; repeated rows are treated alike; an empty table gives an empty
-result. All input columns are kept.
+a page with hardly any text but its site's boilerplate is a near-copy of others like it; a null site
+is a site of its own; repeated rows are treated alike; an empty table gives an empty result. All
+input columns are kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.tables import let
+from flowlens.llm.near_duplicates import shingle_set
+from flowlens.llm.tables import let, map_texts, stored
 from flowlens.operators.common import broadcast_if_small
 
 RATIO = 0.05
 LEAST_PAGES = 3
+SHINGLE = 5  # words
+SAMPLE = 64  # shingles of a page that are compared with other pages'
 
 
 def _bare(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
 
 
+def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        least = [shingle_set(t.as_py(), SHINGLE)[:SAMPLE].view(np.int64) for t in batch.column(2)]
+        ends = np.cumsum([0, *map(len, least)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *least])))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], ["site", "page", "sample"])
+
+
+def copied_pages(pages: DataFrame) -> DataFrame:
+    """``page, family`` of the pages (site, page, t) that are near-copies of others in their site."""
+    texts = pages.where("t is not null").select(F.xxhash64("site").alias("site"), "page", F.col("t").cast("string"))
+    samples = stored(map_texts(texts, _samples, "site long, page long, sample array<long>"), "page-samples")
+    samples = samples.groupBy("page").agg(F.first("site").alias("site"), F.first("sample").alias("sample"))
+    held = samples.select("page", F.size("sample").alias("size"), F.explode("sample").alias("s"), "site")
+    held = held.select("page", "size", F.xxhash64("site", "s").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = held.join(shared, "shingle").groupBy("page").agg(
+        F.first("size").alias("size"), F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "shingle"))).alias("own")
+    )
+    middle = F.expr("slice(own.shingle, size div 2 + 1, greatest(1, (4 * size + 4) div 5 - size div 2))")
+    copies = own.where("5 * size(own) >= 4 * size").select("page", middle.alias("middle"))
+    # Copies with different edits differ in a few of these shingles; each takes the least name that any of its own leads to.
+    links = stored(copies.select("page", F.array_min("middle").alias("name"), F.explode("middle").alias("shingle")), "copied-pages")
+    names = links.groupBy("shingle").agg(F.min("name").alias("family"))
+    return links.join(names, "shingle").groupBy("page").agg(F.min("family").alias("family"))
+
+
 def site_boilerplate(df: DataFrame, id_col: str, site: Column, text_col: str, ratio: float, least_pages: int) -> DataFrame:
     """``site, line, keeper``: frequent lines of each site and the page that keeps them."""
-    pages = df.select(site.alias("site"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("page"), F.col(text_col).alias("t"))
+    pages = df.select(site.alias("site"), F.col(id_col).alias("id"), F.xxhash64(site, text_col).alias("page"), F.col(text_col).alias("t"))
+    families = broadcast_if_small(stored(copied_pages(pages), "page-families"))
+    counted = F.coalesce("family", "page").alias("page")
     whole = pages.where("t is not null").select(F.col("site").alias("of"), "page").distinct()
+    whole = whole.join(families, "page", "left").select("of", counted).distinct()
     totals = whole.groupBy("of").agg(F.count(F.lit(1)).alias("pages"))
     filled = F.filter(F.transform(F.split("t", "\n"), _bare), lambda x: x != "")
     lines = pages.select("site", "id", "page", F.explode(F.array_distinct(F.transform(filled, lambda x: F.xxhash64(x)))).alias("line"))
+    lines = lines.join(families, "page", "left").select("site", "id", counted, "line")
     once = lines.groupBy("site", "line", "page").agg(F.min("id").alias("id"))
     counts = once.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("keeper"))
     counts = counts.where(F.col("n") >= least_pages).join(totals, F.col("site").eqNullSafe(F.col("of")))

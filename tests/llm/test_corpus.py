@@ -197,6 +197,19 @@ def test_boilerplate_lines(spark):
     assert all(got[i].text == "copied\npage" for i in range(40, 70)) and got[70].text is None and got[71].text == ""
 
 
+def test_boilerplate_spares_near_copies(spark):
+    rng = random.Random(9)
+    menu = sentence(rng, "en", 12)
+    page = [sentence(rng, "en", 12) for _ in range(8)]
+    texts = ["\n".join([menu] + [sentence(rng, "en", 12) for _ in range(5)]) for _ in range(60)]
+    for i in range(30):  # one made-up edit in each copy
+        words = page[i % 8].split()
+        words[rng.randrange(12)] = f"edit{i}"
+        texts.append("\n".join([menu, *page[: i % 8], " ".join(words), *page[i % 8 + 1 :]]))
+    got = {r.doc_id: r.text for r in drop_boilerplate(documents(spark, texts, source=["a"] * 90), F.col("source")).collect()}
+    assert got[0] == texts[0] and all(got[i] == texts[i].removeprefix(menu + "\n") for i in range(1, 90))
+
+
 def test_page_text(spark):
     html = "<title>T &amp; t</title><script>var a='<p>';</script><p>one<br>two <b>bold</b></p><!-- x -->"
     row = spark.createDataFrame([(html, "https://u@Host.Example:8/x?y")], "h string, u string").select(page_text(F.col("h")), page_host(F.col("u"))).first()
