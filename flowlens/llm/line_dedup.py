@@ -8,8 +8,12 @@ Near-copies are told by a bounded sample of each page's word shingles. A page is
 pages of its site hold four fifths of them. Copies belong together if they share shingles of middling
 frequency: the most frequent ones may come from a menu, the rarest from an edit.
 
-Few lines can be that frequent: with a ratio r and pages of L lines there are at most L / r per
-site. They travel to the pages, and the pages' text stays where it is.
+A long line is a passage that nobody writes twice. It is dropped like the frequent ones as soon as a
+few pages hold it, however large the site.
+
+Few lines can be frequent: with a ratio r and pages of L lines there are at most L / r per site. They
+travel to the pages, and the pages' text stays where it is. Repeated passages can be many, so each
+page gets only its own.
 
 Defined cases: a null text stays null; lines compare without outer white space, and blank ones stay;
 a page with hardly any text but its site's boilerplate is a near-copy of others like it; a null site
@@ -27,11 +31,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.near_duplicates import shingle_set
-from flowlens.llm.tables import let, map_texts, stored
+from flowlens.llm.tables import WORD, let, map_texts, stored
 from flowlens.operators.common import broadcast_if_small
 
 RATIO = 0.05
 LEAST_PAGES = 3
+PASSAGE = 50  # words of a line that need not be frequent
 SHINGLE = 5  # words
 SAMPLE = 64  # shingles of a page that are compared with other pages'
 
@@ -67,21 +72,34 @@ def copied_pages(pages: DataFrame) -> DataFrame:
     return links.join(names, "shingle").groupBy("page").agg(F.min("family").alias("family"))
 
 
-def site_boilerplate(df: DataFrame, id_col: str, site: Column, text_col: str, ratio: float, least_pages: int) -> DataFrame:
-    """``site, line, keeper``: frequent lines of each site and the page that keeps them."""
-    pages = df.select(site.alias("site"), F.col(id_col).alias("id"), F.xxhash64(site, text_col).alias("page"), F.col(text_col).alias("t"))
+def _page(site: Column, text_col: str) -> Column:
+    return F.xxhash64(site, text_col)
+
+
+def site_boilerplate(
+    df: DataFrame, id_col: str, site: Column, text_col: str, ratio: float, least_pages: int
+) -> tuple[DataFrame, DataFrame]:
+    """``site, line, keeper``: frequent lines of each site and the page that keeps them; ``page, line, keeper``: other passages."""
+    pages = df.select(site.alias("site"), F.col(id_col).alias("id"), _page(site, text_col).alias("page"), F.col(text_col).alias("t"))
     families = broadcast_if_small(stored(copied_pages(pages), "page-families"))
-    counted = F.coalesce("family", "page").alias("page")
+    family = F.coalesce("family", "page").alias("family")
     whole = pages.where("t is not null").select(F.col("site").alias("of"), "page").distinct()
-    whole = whole.join(families, "page", "left").select("of", counted).distinct()
+    whole = whole.join(families, "page", "left").select("of", family).distinct()
     totals = whole.groupBy("of").agg(F.count(F.lit(1)).alias("pages"))
     filled = F.filter(F.transform(F.split("t", "\n"), _bare), lambda x: x != "")
-    lines = pages.select("site", "id", "page", F.explode(F.array_distinct(F.transform(filled, lambda x: F.xxhash64(x)))).alias("line"))
-    lines = lines.join(families, "page", "left").select("site", "id", counted, "line")
-    once = lines.groupBy("site", "line", "page").agg(F.min("id").alias("id"))
-    counts = once.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("keeper"))
+    # Fewer characters cannot hold that many words.
+    long = lambda x: (F.length(x) >= 2 * PASSAGE - 1) & (F.regexp_count(x, F.lit(WORD)) >= PASSAGE)
+    hashed = F.array_distinct(F.transform(filled, lambda x: F.struct(F.xxhash64(x).alias("line"), long(x).alias("long"))))
+    lines = pages.select("site", "id", "page", F.explode(hashed).alias("x")).select("site", "id", "page", "x.*")
+    once = lines.join(families, "page", "left").groupBy("site", "line", "long", family).agg(F.min("id").alias("id"))
+    counts = once.groupBy("site", "line", "long").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("keeper"))
     counts = counts.where(F.col("n") >= least_pages).join(totals, F.col("site").eqNullSafe(F.col("of")))
-    return counts.where(F.col("n") > ratio * F.col("pages")).select("site", "line", "keeper")
+    often = F.col("n") > ratio * F.col("pages")
+    found = stored(counts.where(often | F.col("long")).select("site", "line", "keeper", often.alias("often")), "repeated-lines")
+    rare = found.where("not often").select(F.col("site").alias("of"), F.col("line").alias("passage"), "keeper")
+    held = lines.where("long").select("site", "page", "line").distinct()
+    passages = held.join(broadcast_if_small(rare), F.col("site").eqNullSafe(F.col("of")) & (F.col("line") == F.col("passage")))
+    return found.where("often").select("site", "line", "keeper"), passages.select("page", "line", "keeper")
 
 
 def drop_boilerplate(
@@ -92,17 +110,22 @@ def drop_boilerplate(
     ratio: float = RATIO,
     least_pages: int = LEAST_PAGES,
 ) -> DataFrame:
-    """The input with frequent lines taken out of ``text_col``, and ``lines_dropped``."""
-    frequent = site_boilerplate(df, id_col, site, text_col, ratio, least_pages)
-    per_site = frequent.groupBy("site").agg(F.collect_list(F.struct("line", "keeper")).alias("_frequent"))
+    """The input with frequent lines and repeated passages taken out of ``text_col``, and ``lines_dropped``."""
+    frequent, passages = site_boilerplate(df, id_col, site, text_col, ratio, least_pages)
+    listed = F.collect_list(F.struct("line", "keeper"))
+    per_site = frequent.groupBy("site").agg(listed.alias("_frequent"))
     per_site = broadcast_if_small(per_site.withColumnRenamed("site", "_site"), bound=frequent)
+    per_page = stored(passages.groupBy("page").agg(listed.alias("_passages")).withColumnRenamed("page", "_page"), "page-passages")
     rows = df.join(per_site, site.eqNullSafe(F.col("_site")), "left")
+    rows = rows.join(broadcast_if_small(per_page), _page(site, text_col) == F.col("_page"), "left")
 
     def stays(line: Column) -> Column:
-        return let(F.xxhash64(_bare(line)), lambda h: ~F.exists("_frequent", lambda f: (f["line"] == h) & ~f["keeper"].eqNullSafe(F.col(id_col))))
+        drops = lambda found, h: F.exists(found, lambda f: (f["line"] == h) & ~f["keeper"].eqNullSafe(F.col(id_col)))
+        none = lambda found, h: F.col(found).isNull() | ~drops(found, h)
+        return let(F.xxhash64(_bare(line)), lambda h: none("_frequent", h) & none("_passages", h))
 
     lines = F.split(text_col, "\n")
-    kept = F.when(F.col("_frequent").isNull(), lines).otherwise(F.filter(lines, stays))
+    kept = F.when(F.col("_frequent").isNull() & F.col("_passages").isNull(), lines).otherwise(F.filter(lines, stays))
     rows = rows.withColumn("_kept", kept)
     dropped = F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).alias("lines_dropped")
     text = F.array_join("_kept", "\n").alias(text_col)

@@ -210,6 +210,17 @@ def test_boilerplate_spares_near_copies(spark):
     assert got[0] == texts[0] and all(got[i] == texts[i].removeprefix(menu + "\n") for i in range(1, 90))
 
 
+def test_repeated_passages(spark):
+    rng = random.Random(10)
+    passages = [sentence(rng, "en", n) for n in (50, 49, 50)]
+    texts = [sentence(rng, "en", 40) + "\n" + sentence(rng, "en", 40) for _ in range(200)]
+    for i, k in [(5, 0), (50, 0), (150, 0), (6, 1), (60, 1), (160, 1), (7, 2), (70, 2)]:
+        texts[i] += "\n" + passages[k]
+    got = {r.doc_id: r.text for r in drop_boilerplate(documents(spark, texts, source=[None] * 200), F.col("source")).collect()}
+    assert {i for i in got if got[i] != texts[i]} == {50, 150}
+    assert all(got[i] == texts[i].removesuffix("\n" + passages[0]) for i in (50, 150))
+
+
 def test_page_text(spark):
     html = "<title>T &amp; t</title><script>var a='<p>';</script><p>one<br>two <b>bold</b></p><!-- x -->"
     row = spark.createDataFrame([(html, "https://u@Host.Example:8/x?y")], "h string, u string").select(page_text(F.col("h")), page_host(F.col("u"))).first()
