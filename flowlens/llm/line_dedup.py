@@ -83,14 +83,16 @@ def site_boilerplate(
     pages = df.select(site.alias("site"), F.col(id_col).alias("id"), _page(site, text_col).alias("page"), F.col(text_col).alias("t"))
     families = broadcast_if_small(stored(copied_pages(pages), "page-families"))
     family = F.coalesce("family", "page").alias("family")
-    whole = pages.where("t is not null").select(F.col("site").alias("of"), "page").distinct()
-    whole = whole.join(families, "page", "left").select("of", family).distinct()
-    totals = whole.groupBy("of").agg(F.count(F.lit(1)).alias("pages"))
     filled = F.filter(F.transform(F.split("t", "\n"), _bare), lambda x: x != "")
     # Fewer characters cannot hold that many words.
     long = lambda x: (F.length(x) >= 2 * PASSAGE - 1) & (F.regexp_count(x, F.lit(WORD)) >= PASSAGE)
     hashed = F.array_distinct(F.transform(filled, lambda x: F.struct(F.xxhash64(x).alias("line"), long(x).alias("long"))))
-    lines = pages.select("site", "id", "page", F.explode(hashed).alias("x")).select("site", "id", "page", "x.*")
+    # The texts are read once for all counts.
+    pages = stored(pages.where("t is not null").select("site", "id", "page", hashed.alias("lines")), "page-lines")
+    whole = pages.select(F.col("site").alias("of"), "page").distinct()
+    whole = whole.join(families, "page", "left").select("of", family).distinct()
+    totals = whole.groupBy("of").agg(F.count(F.lit(1)).alias("pages"))
+    lines = pages.select("site", "id", "page", F.inline("lines"))
     once = lines.join(families, "page", "left").groupBy("site", "line", "long", family).agg(F.min("id").alias("id"))
     counts = once.groupBy("site", "line", "long").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("keeper"))
     counts = counts.where(F.col("n") >= least_pages).join(totals, F.col("site").eqNullSafe(F.col("of")))
