@@ -7,8 +7,8 @@ their target proportions; a source's slots, ranked in that order, take its block
 other and start over when all are used. The last slot of a source ends at its target.
 
 Defined cases: a null text has no words; a null source is a source of its own, the last one;
-documents without words are taken 0 times; repeated rows are documents of their own; an empty table
-gives an empty result. Reruns agree, as the shuffle is a hash of the id. Other columns are ignored.
+documents without words are taken 0 times; repeated rows are documents of their own, but the mixture
+repeats rows with equal ids, or without one, alike; an empty table gives an empty result. Reruns agree, as the shuffle is a hash of the id. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -132,5 +132,5 @@ def mix_documents(df: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
     """The mixture itself: each input row as often as most of its words are taken, with all its columns."""
     taken = mix_sources(df, id_col, **options).select(F.col(id_col).alias("_id"), F.expr("round(try_divide(taken, size))").cast("int").alias("_n"))
     times = taken.where("_n > 0").groupBy("_id").agg(F.max("_n").alias("_n"))
-    rows = df.join(broadcast_if_small(times), F.col(id_col) == F.col("_id"))
+    rows = df.join(broadcast_if_small(times), F.col(id_col).eqNullSafe(F.col("_id")))
     return rows.withColumn("_n", F.explode(F.sequence(F.lit(1), "_n"))).select(*(df[c] for c in df.columns))

@@ -134,19 +134,22 @@ def test_targets_and_schedule():
 def test_mixture_meets_targets(spark):
     rng = random.Random(5)
     texts = [sentence(rng, "en", rng.randint(1, 300)) for _ in range(400)] + [None, "", "one"]
-    source = [rng.choice(("a", "a", "a", "b", "c", None)) for _ in texts]
-    docs = documents(spark, texts, source=source)
+    source = [rng.choice(("a", "a", "a", "b", "c", None)) for _ in texts] + ["c"]
+    texts.append(sentence(rng, "en", 50))  # has no id
+    docs = documents(spark, texts, source=source, doc_id=[*range(len(texts) - 1), None])
     rows = mix_sources(docs).collect()
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mix_sources(docs.repartition(7)).collect()), key=str)
     taken, target = Counter(), {}
     for r in rows:
-        words = len(WORD.findall(texts[r.doc_id] or ""))
+        i = -1 if r.doc_id is None else r.doc_id
+        words = len(WORD.findall(texts[i] or ""))
         assert r.size == words and 0 <= r.taken <= 2 * words
-        taken[source[r.doc_id]] += r.taken
-        target[source[r.doc_id]] = r.target
+        taken[source[i]] += r.taken
+        target[source[i]] = r.target
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
     copies = mix_documents(docs)
     assert copies.columns == docs.columns and copies.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
+    assert copies.where("doc_id is null").count() > 0
 
 
 def test_toxicity_of_held_out_texts(spark):
