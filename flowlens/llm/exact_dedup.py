@@ -1,9 +1,10 @@
 """Exact duplicates of normalized texts, found with a two-pass Bloom filter.
 
 The first pass counts on which bits of a filter the texts' hashes fall and keeps the bits that were
-hit more than once. The second pass looks every text up: one whose bits were not all hit again is
-unique and passes straight through; only the others are shuffled and grouped by their full digest,
-so chance hits cost time but never change the result.
+hit more than once; it shuffles two small rows, a bit and a count, for nearly every text. The second
+pass looks every text up: one whose bits were not all hit again is unique and passes straight
+through; only the others' digests are shuffled and grouped in full, so chance hits cost time but
+never change the result.
 
 Defined cases: a null text counts as empty; of equal texts the row with the smallest id stays; rows
 that share an id and a text are one document; an empty table gives an empty result. Other columns
