@@ -16,7 +16,6 @@ rows are packed as often as they come; an empty table gives no sequence. Other c
 from __future__ import annotations
 
 import functools
-import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.tables import map_texts
+from flowlens.llm.vocabularies import LONG_TEXT, SPLIT, byte_vocabulary
 
-# How byte-level vocabularies split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 POOL = 512  # pieces that wait for a place, per task
-LONG_TEXT = 500_000  # characters; the fast encoder's splitter has a depth limit
-
 
 
 @functools.lru_cache(maxsize=2)
@@ -40,14 +36,7 @@ def encoder(vocabulary: str):
     import tiktoken
     from tokenizers import Tokenizer
 
-    spec = json.loads(vocabulary)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    # The file spells bytes as characters: printable ones as themselves, the others from 256 upwards.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in plain} | {
-        chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))
-    }
-    ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+    ranks, special = byte_vocabulary(vocabulary)
     fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
     names = set(special)
 

@@ -10,9 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.alignment import align_tokens, score_links
+from flowlens.llm.chat import format_conversations, read_conversations
 from flowlens.llm.exact_dedup import mark_duplicates
 from flowlens.llm.language_id import predict_language
 from flowlens.llm.line_dedup import drop_boilerplate, page_host, page_text
+from flowlens.llm.manifest import Manifest, digest, folded, hash_nodes
 from flowlens.llm.mixing import mix_sources
 from flowlens.llm.near_duplicates import near_duplicates
 from flowlens.llm.outliers import judge_quality
@@ -21,6 +24,7 @@ from flowlens.llm.quality import score_quality
 from flowlens.llm.tables import stored
 from flowlens.llm.token_counts import count_tokens
 from flowlens.llm.toxicity import learn_lexicon, score_toxicity
+from flowlens.session import fresh_work_path
 
 TOXIC_FROM = 0.7
 
@@ -100,3 +104,54 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def weak_label_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality by a scorer trained on what heuristics agree on."""
     return score_quality(table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual its matches are."""
+    aligned = align_tokens(
+        table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model")
+    )
+    written = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", written).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+RECORD = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def audit_copies(docs: DataFrame, copied_text: str) -> DataFrame:
+    """Check a copy of every document, whose text is in the column ``copied_text``, against the manifest.
+
+    The manifest covers the documents themselves. ``verified`` tells whether the copy leads to its root.
+    """
+    copied = digest(*(F.col(copied_text if c == "text" else c) for c in RECORD))
+    docs = docs.withColumn("copied_leaf", copied)
+    path = fresh_work_path(docs.sparkSession, "manifest")
+    manifest = Manifest.write(docs, path, RECORD, id_col="doc_id", group_col="lang", keep=["copied_leaf"])
+    root = F.lit(manifest.root)
+    siblings = F.transform("steps", lambda s: F.concat(s["before"], s["after"]))
+    checked = manifest.proofs().select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        hash_nodes(F.array_join(siblings, "")).alias("proof_sha256"),
+        folded(F.col("copied_leaf"), F.col("steps")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations for training and read them back: digests of all turns and of the trained texts."""
+    file = vocabulary_file("byte_bpe_50k.json")
+    read = read_conversations(format_conversations(turns, file), file)
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    trained = F.array_join("trained", "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
