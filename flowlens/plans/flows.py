@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.operators import features, flows, sampling, sequence
+from flowlens.operators import activity, features, flows, sampling, separability, sequence
 from flowlens.plans.packets import clean_packets
 from flowlens.schema import FLOW_KEY, PACKET_ID
 
@@ -111,3 +111,13 @@ def flow_bucket_profile(spark: SparkSession, folder: str) -> DataFrame:
 def connection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Both directions of each connection, with its opener and the time to the first answer."""
     return flows.connection_summary(clean_packets(spark, folder))
+
+
+def ambiguous_contexts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, packets whose context other apps have too."""
+    return separability.ambiguous_contexts(clean_packets(spark, folder))
+
+
+def concurrent_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, the most flows active at one instant and the time with any."""
+    return activity.concurrent_flows(clean_packets(spark, folder))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowlens.operators import catalog, scores
+from flowlens.operators import catalog, scores, thresholds, verdicts
+from flowlens.plans.packets import clean_packets
+from flowlens.plans.store import ArtifactStore
 from flowlens.sources.tables import (
     read_app_selection,
     read_capture_files,
@@ -98,3 +103,47 @@ def union_captures(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.union_captures(
         read_packets(spark, folder), read_capture_files(spark, folder), read_app_selection(spark, folder)
     )
+
+
+def flow_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The app of each flow by the scores of its packets, and when it was settled."""
+    return verdicts.flow_verdicts(clean_packets(spark, folder), *_both(spark, folder))
+
+
+def score_class_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The best threshold and the area under the ROC curve of each model and class.
+
+    Precision and recall at every occurring threshold are written to the capture set's store.
+    """
+    store = ArtifactStore.for_folder(spark, folder)
+    run = store.new_run("threshold-curves")
+    curve = thresholds.threshold_curve(*_both(spark, folder))
+    curve.write.parquet(run)
+    store.publish("threshold-curves", run)
+    return thresholds.class_thresholds(spark.read.schema(curve.schema).parquet(run))
+
+
+def calibrate_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct the confidence of each model's later scores by how often its earlier ones were right.
+
+    The function fitted for each model is saved below ``model_id=<id>`` in a new run of the store.
+    """
+    store = ArtifactStore.for_folder(spark, folder)
+    run = store.new_run("calibration")
+    placed = thresholds.confidences(*_both(spark, folder))
+    placed.write.parquet(os.path.join(run, "confidences"))
+    placed = spark.read.schema(placed.schema).parquet(os.path.join(run, "confidences"))
+    later = placed.where("not earlier").select(*scores.SCORE_KEY, "confidence")
+    result = later.withColumn("calibrated", F.lit(None).cast("double")).limit(0)
+    # One fit for each stored model.
+    for row in placed.groupBy("model_id").agg(F.count_if("earlier").alias("n")).orderBy("model_id").collect():
+        own = later.where(F.col("model_id") == row["model_id"])
+        if row["n"]:
+            fitted = thresholds.fit_calibration(placed.where((F.col("model_id") == row["model_id"]) & F.col("earlier")))
+            fitted.save(os.path.join(run, f"model_id={row['model_id']}"))
+            own = fitted.transform(own)
+        else:
+            own = own.withColumn("calibrated", F.lit(None).cast("double"))
+        result = result.union(own)
+    store.publish("calibration", run)
+    return result
