@@ -274,3 +274,17 @@ def connection_summary(clean: DataFrame) -> DataFrame:
         F.col("_first.timestamp_ns").alias("start_ns"),
         (pick("_t1", "_t0") - F.col("_first.timestamp_ns")).alias("answer_ns"),
     )
+
+
+def with_endpoints(clean: DataFrame) -> DataFrame:
+    """Add each packet's ``client_ip`` and ``server_ip``: who opened its connection, and the other side."""
+    opened = connection_summary(clean).select("client_ip", "client_port", "server_ip", "server_port", "protocol")
+    # The client sends some packets and the server the others, so each connection stands for two flows.
+    sides = F.array(
+        F.struct(F.col("client_ip").alias("ip_src"), F.col("client_port").alias("src_port"),
+                 F.col("server_ip").alias("ip_dst"), F.col("server_port").alias("dst_port")),
+        F.struct(F.col("server_ip").alias("ip_src"), F.col("server_port").alias("src_port"),
+                 F.col("client_ip").alias("ip_dst"), F.col("client_port").alias("dst_port")),
+    )
+    flows = opened.select("protocol", "client_ip", "server_ip", F.explode(F.array_distinct(sides)).alias("_f"))
+    return with_flow_key(clean).join(flows.select("protocol", "client_ip", "server_ip", "_f.*"), list(FLOW_KEY))
