@@ -160,7 +160,7 @@ def judge_quality(
     source_col: str = "source",
     cutoff: float = CUTOFF,
 ) -> DataFrame:
-    """``id``, the counts, ``base_failed``, ``distance`` (squared; null if the rules failed) and ``kept``."""
+    """``id``, the counts, ``base_failed``, ``kept`` and ``distance`` (squared; null if the rules failed)."""
     rows = df.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), F.col(text_col).cast("string").alias("text"))
     texts = stored(text_statistics(rows).drop("text").withColumns(measures()), "text-statistics")
     sound = texts.where("not base_failed")
@@ -173,4 +173,4 @@ def judge_quality(
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     failed = texts.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     both = judged.select("id", *counts, "distance").union(failed.select("id", *counts, "distance"))
-    return both.select(F.col("id").alias(id_col), *counts, "distance", F.coalesce(F.col("distance") <= cutoff, F.lit(False)).alias("kept"))
+    return both.select(F.col("id").alias(id_col), *counts, F.coalesce(F.col("distance") <= cutoff, F.lit(False)).alias("kept"), "distance")
