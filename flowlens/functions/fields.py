@@ -16,10 +16,10 @@ ColumnOrName = Column | str
 # English month abbreviations as the analyzer prints them, January first.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-# 'YYYY-MM-DD HH:MM:SS[.fraction]', zone-less (UTC), optionally with a 'T' separator or UTC suffix.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?( ?(UTC|Z))?$"
-# The analyzer's own form, e.g. 'Mar 3, 2026 00:00:00.002712 UTC' (after collapsing spaces).
-ANALYZER_TIME_PATTERN = r"^[A-Za-z]{3} \d{1,2}, \d{4} \d{2}:\d{2}:\d{2}(\.\d{1,9})? UTC$"
+# 'YYYY-MM-DD HH:MM:SS[.fraction]'.
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+# The analyzer's own form without its zone, e.g. 'Mar 3, 2026 00:00:00.002712' (after collapsing spaces).
+ANALYZER_TIME_PATTERN = r"^[A-Za-z]{3} \d{1,2}, \d{4} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
 NANOS_PER_SECOND = 1_000_000_000
 
@@ -101,16 +101,20 @@ def epoch_nanos(c: ColumnOrName, zones: dict[str, int] | None = None) -> Column:
     'Mon D, YYYY HH:MM:SS[.fraction] UTC' with runs of spaces. A fraction of 1 to 9 digits is
     right-padded to nanoseconds. The arithmetic is integral throughout, so no digit is lost,
     and the result does not depend on the session time zone. ``zones`` names further zones that may
-    stand for UTC at the end, with their offsets in hours (``{"CST": 8}``).
+    stand for UTC at the end, with their offsets in hours (``{"CST": 8}``); with it, either form may end
+    in a zone or have none, which means UTC.
     """
     s = F.regexp_replace(F.trim(_col(c)), " +", " ")
     ahead = F.lit(0)
-    for zone, hours in (zones or {}).items():
-        ends = s.endswith(f" {zone}")
+    text, in_utc = s, s.endswith(" UTC")
+    for zone, hours in ({"UTC": 0} | (zones or {})).items():
+        ends = text.endswith(f" {zone}")
         ahead = F.when(ends, F.lit(hours * 3600)).otherwise(ahead)
-        s = F.when(ends, F.concat(F.substring(s, F.lit(1), F.length(s) - len(zone)), F.lit("UTC"))).otherwise(s)
+        s = F.when(ends, F.substring(text, F.lit(1), F.length(text) - len(zone) - 1)).otherwise(s)
     is_iso = s.rlike(ISO_TIME_PATTERN)
     is_analyzer = s.rlike(ANALYZER_TIME_PATTERN)
+    if zones is None:
+        is_iso, is_analyzer = is_iso & ~in_utc, is_analyzer & in_utc
     parts = F.split(s, " ")
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.initcap(parts.getItem(0)))
     analyzer_date = F.concat_ws(

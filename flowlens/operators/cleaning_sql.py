@@ -84,7 +84,7 @@ FROM (
          WHEN is_an THEN split_part(t, ' ', 4) END AS clock
   FROM (
     SELECT *,
-      regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?( ?(UTC|Z))?$') AS is_iso,
+      regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?$') AS is_iso,
       regexp_matches(t, '^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})? UTC$') AS is_an
     FROM (SELECT *, regexp_replace(trim(frame_time), ' +', ' ', 'g') AS t FROM {rel})
   )

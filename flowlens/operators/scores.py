@@ -197,14 +197,15 @@ def model_agreement(
     model_b: str | None = None,
 ) -> DataFrame:
     """Per true app: packets scored by both models, how often they name the same app, and how
-    often both name the true app. The models must be named unless exactly two have scores.
+    often both name the true app. The models must be named if more than two have scores; without two
+    models there is nothing to compare and no row.
     """
     scored = scored_packets(model_scores, model_classes, known_only=False)
     if model_a is None or model_b is None:
         ids = [r["model_id"] for r in model_scores.select("model_id").distinct().orderBy("model_id").collect()]
-        if len(ids) != 2:
+        if len(ids) > 2:
             raise ValueError(f"name the two models to compare, out of {ids}")
-        model_a, model_b = ids
+        model_a, model_b = (*ids, None, None)[:2]
     key = ["source_file", "frame_number"]
     a = scored.where(F.col("model_id") == model_a).select(*key, "true_app", F.col("predicted_app").alias("_a"))
     b = scored.where(F.col("model_id") == model_b).select(*key, F.col("predicted_app").alias("_b"))

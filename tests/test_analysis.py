@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowlens.operators import activity, separability, thresholds, verdicts
 from flowlens.operators.analysis_sql import AMBIGUOUS_CONTEXTS_SQL, CLASS_THRESHOLDS_SQL, CONCURRENT_FLOWS_SQL, FLOW_VERDICTS_SQL
 from flowlens.operators.running import running_sums
+from flowlens.operators.scores import model_agreement
 from flowlens.plans import flows, scores
 from flowlens.schema import CLEAN_PACKET_SCHEMA
 from tests.compare import assert_same, duckdb_result
@@ -103,6 +104,12 @@ def test_concurrency_equals_looking_at_every_instant(spark):
         assert tuple(r)[1:] == (len(spans), peak, min(at for at, n in active.items() if n == peak), busy)
 
 
+def test_no_agreement_without_two_models(spark):
+    stored = spark.createDataFrame([(1, "m", "a_x.csv", 1, dt.datetime(2026, 3, 3), [1.0])], SCORES)
+    classes = spark.createDataFrame([("m", 0, "a")], CLASSES)
+    assert model_agreement(stored, classes).collect() == [] == model_agreement(stored.limit(0), classes).collect()
+
+
 def test_thresholds_without_positives_or_negatives(spark):
     at = dt.datetime(2026, 3, 3)
     stored = spark.createDataFrame([(i, "m", "a_x.csv", i, at, p) for i, p in enumerate([[0.5, 0.5], [0.9], [0.5, 0.5]])], SCORES)

@@ -88,6 +88,16 @@ def test_epoch_nanos_formats(spark):
     assert got[6:] == [None] * 6
 
 
+def test_epoch_nanos_zones(spark):
+    """Made-up times: with named zones either form may end in one or have none; without, only the plain forms count."""
+    texts = ["Mar 3, 2026 08:00:00.5", "Mar 3, 2026 16:00:00.5 CST", "2026-03-03 08:00:00.5 UTC", "2026-03-03 08:00:00.5"]
+    time = (1772496000 + 8 * 3600) * 10**9 + 500_000_000
+    assert _values(spark, lambda c: epoch_nanos(c, {"CST": 8}), texts) == [time] * 4
+    assert _values(spark, epoch_nanos, texts) == [None, None, None, time]
+    others = ["2026-03-03T08:00:00Z", "2026-03-03T08:00:00", "2026-03-03 08:00:00 EST"]
+    assert _values(spark, lambda c: epoch_nanos(c, {"CST": 8}), others) == _values(spark, epoch_nanos, others) == [None] * 3
+
+
 def test_epoch_nanos_ignores_session_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
