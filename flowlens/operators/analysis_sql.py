@@ -73,3 +73,32 @@ SELECT model_id, class_index, app, positives::BIGINT AS positives, negatives::BI
   first(rec ORDER BY f DESC, v DESC) FILTER (WHERE f IS NOT NULL) AS recall, max(f) AS f1
 FROM scores LEFT JOIN pairs USING (model_id, class_index) GROUP BY model_id, class_index, app, positives, negatives
 """
+
+SILENT_FLOWS_SQL = with_sequence(
+    f"""
+, pauses AS (
+  SELECT {FLOW}, flow_position, timestamp_ns, lead(timestamp_ns) OVER (PARTITION BY {FLOW} ORDER BY flow_position) AS resumed_ns,
+    (SELECT max(timestamp_ns) FROM seq) AS latest
+  FROM seq
+), silent AS (SELECT * FROM pauses WHERE coalesce(resumed_ns, latest) - timestamp_ns > 60000000000)
+SELECT {FLOW}, row_number() OVER w AS silence_index, timestamp_ns AS silent_since_ns, resumed_ns,
+  flow_position - coalesce(lag(flow_position) OVER w, 0) AS packets
+FROM silent WINDOW w AS (PARTITION BY {FLOW} ORDER BY flow_position)
+"""
+)
+
+APP_SIZE_PATTERNS_SQL = with_sequence(
+    f"""
+, bursts AS (
+  SELECT row_number() OVER () AS burst, list(coalesce(ip_len, 0) ORDER BY burst_position) AS sizes, list(DISTINCT app) AS apps
+  FROM seq GROUP BY {FLOW}, burst_index
+), runs AS (
+  SELECT DISTINCT burst, apps, sizes[i : i + k - 1] AS pattern
+  FROM (SELECT *, unnest(range(1, len(sizes) - k + 2)) AS i FROM bursts CROSS JOIN range(1, 8) r(k))
+), totals AS (SELECT app, count(*) AS total FROM (SELECT unnest(apps) AS app FROM bursts) GROUP BY app),
+held AS (SELECT app, pattern, count(*) AS bursts FROM (SELECT unnest(apps) AS app, pattern FROM runs) GROUP BY ALL),
+anywhere AS (SELECT pattern, count(*) AS n FROM runs GROUP BY pattern)
+SELECT app, pattern, bursts, bursts / total AS share, (n - bursts) / nullif((SELECT count(*) FROM bursts) - total, 0) AS other_share
+FROM held JOIN totals USING (app) JOIN anywhere USING (pattern) WHERE bursts * 100 >= total
+"""
+)

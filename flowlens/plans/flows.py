@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.operators import activity, features, flows, sampling, separability, sequence
+from flowlens.operators import activity, features, flows, patterns, sampling, separability, sequence
 from flowlens.plans.packets import clean_packets
 from flowlens.schema import FLOW_KEY, PACKET_ID
 
@@ -121,3 +121,14 @@ def ambiguous_contexts(spark: SparkSession, folder: str) -> DataFrame:
 def concurrent_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, the most flows active at one instant and the time with any."""
     return activity.concurrent_flows(clean_packets(spark, folder))
+
+
+def silent_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows that fell silent for more than a minute."""
+    clean = clean_packets(spark, folder)
+    return activity.silences(activity.flow_pauses(clean), clean)
+
+
+def app_size_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Packet-size patterns that are frequent in each app's bursts."""
+    return patterns.size_patterns(clean_packets(spark, folder))

@@ -71,11 +71,15 @@ def ingest_capture_files(spark: SparkSession, folder: str, zones: dict[str, int]
     table and the files that exclude their app are written to a new run of the capture set's store.
     """
     lines = spark.read.parquet(os.path.join(folder, "capture_lines.parquet"))
-    selection = read_app_selection(spark, folder)
     run = ArtifactStore.for_folder(spark, folder).new_run("ingested")
+    return ingest_lines(lines, read_app_selection(spark, folder), run, zones)
+
+
+def ingest_lines(lines: DataFrame, selection: DataFrame, run: str, zones: dict[str, int]) -> DataFrame:
+    """Write the clean packets of capture files given as lines, and the excluded files, to ``run``; the clean table."""
     chosen = cleaning.keep_selected_apps(cleaning.with_file_labels(lines, "file_name"), selection)
     _write_clean(rows_of_lines(chosen), selection, run, zones)
-    return spark.read.schema(CLEAN_PACKET_SCHEMA).parquet(os.path.join(run, "clean"))
+    return lines.sparkSession.read.schema(CLEAN_PACKET_SCHEMA).parquet(os.path.join(run, "clean"))
 
 
 def stored_clean_packets(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,15 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.operators import activity, separability, thresholds, verdicts
-from flowlens.operators.analysis_sql import AMBIGUOUS_CONTEXTS_SQL, CLASS_THRESHOLDS_SQL, CONCURRENT_FLOWS_SQL, FLOW_VERDICTS_SQL
+from flowlens.operators import activity, patterns, separability, thresholds, verdicts
+from flowlens.operators.analysis_sql import (
+    AMBIGUOUS_CONTEXTS_SQL,
+    APP_SIZE_PATTERNS_SQL,
+    CLASS_THRESHOLDS_SQL,
+    CONCURRENT_FLOWS_SQL,
+    FLOW_VERDICTS_SQL,
+    SILENT_FLOWS_SQL,
+)
 from flowlens.operators.running import running_sums
 from flowlens.operators.scores import model_agreement
 from flowlens.plans import flows, scores
@@ -25,6 +32,8 @@ CLASSES = "model_id string, class_index int, app string"
 @pytest.mark.parametrize("job,sql", [
     (flows.ambiguous_contexts, AMBIGUOUS_CONTEXTS_SQL),
     (flows.concurrent_flows, CONCURRENT_FLOWS_SQL),
+    (flows.silent_flows, SILENT_FLOWS_SQL),
+    (flows.app_size_patterns, APP_SIZE_PATTERNS_SQL),
     (scores.flow_verdicts, FLOW_VERDICTS_SQL),
     (scores.score_class_thresholds, CLASS_THRESHOLDS_SQL),
 ], ids=lambda v: getattr(v, "__name__", "sql"))
@@ -143,3 +152,40 @@ def test_later_scores_are_calibrated(spark, smallest):
     totals = {r.model_id: r.rows for r in scores.score_accuracy(spark, smallest).collect()}
     assert counts == {m: n - n * 8 // 10 for m, n in totals.items()}
     assert found.where("calibrated is null or calibrated not between 0 and 1").count() == 0
+
+
+@pytest.mark.parametrize("piece", [8, 1024])
+def test_patterns_equal_counting_every_run(spark, piece):
+    """Bursts of up to 40 packets, some longer than a piece, of two apps that share a flow."""
+    rng = random.Random(7)
+    rows, bursts, at = [], [], 0
+    for _ in range(60):
+        at += 1000 * MS
+        burst = [(rng.choice("aab"), rng.choice([None, 40.0, 52.0])) for _ in range(rng.choice([1, 2, 3, 40]))]
+        bursts.append(burst)
+        for app, size in burst:
+            at += MS
+            rows.append(("f", len(rows), 1, at, app, size))
+    runs = [{tuple(x or 0 for _, x in b[i : i + k]) for k in range(1, 8) for i in range(len(b) - k + 1)} for b in bursts]
+    expected = {}
+    for app in "ab":
+        own = [any(a == app for a, _ in b) for b in bursts]
+        for run in set().union(*runs):
+            n = sum(o and run in r for o, r in zip(own, runs))
+            if n * 4 >= sum(own):
+                others = sum(run in r for o, r in zip(own, runs) if not o)
+                expected[app, run] = (n, n / sum(own), others / (len(own) - sum(own)))
+    found = patterns.size_patterns(packets(spark, rows), min_share=0.25, piece=piece).collect()
+    assert {(r.app, tuple(r.pattern)): (r.bursts, r.share, r.other_share) for r in found} == expected
+
+
+def test_a_minute_is_no_silence(spark):
+    minute = 60_000 * MS
+    times = [0, minute, 2 * minute + 1, 2 * minute + 2, 9 * minute]
+    rows = [("f", i, 1, at, "a", 1.0) for i, at in enumerate(times)]
+    rows += [("g", 0, 2, 8 * minute, "a", 1.0), ("g", 1, 3, 8 * minute - 1, "a", 1.0)]
+    clean = packets(spark, rows)
+    found = activity.silences(activity.flow_pauses(clean), clean).collect()
+    assert sorted((r.src_port, r.silence_index, r.silent_since_ns, r.resumed_ns, r.packets) for r in found) == [
+        (1, 1, minute, 2 * minute + 1, 2), (1, 2, 2 * minute + 2, 9 * minute, 2), (3, 1, 8 * minute - 1, None, 1)
+    ]

@@ -11,9 +11,10 @@ import pytest
 from flowlens.schema import REQUIRED_CAPTURE_FIELDS, column_name
 from flowlens.functions import epoch_nanos
 from flowlens.operators.cleaning import prepare_packets
+from flowlens.plans.dataset import preprocess_capture_directory
 from flowlens.sources.captures import capture_headers, list_capture_files, read_capture_directory, rows_of_lines
 from flowlens.sources.tables import read_app_selection, read_packets
-from tests.rows import raw_row
+from tests.rows import raw_row, selection
 
 
 def _write(path: str, fields: list[str], rows: list[dict]) -> None:
@@ -83,3 +84,35 @@ def test_times_in_a_named_zone(spark):
     times = spark.createDataFrame([("Mar  3, 2026 08:00:00.5 CST",), ("2026-03-03 00:00:00.5",), ("2026-03-03 00:00:00 PST",)], "t string")
     got = [r[0] for r in times.select(epoch_nanos("t", {"CST": 8})).collect()]
     assert got == [1772496000_500000000, 1772496000_500000000, None]
+
+
+def test_directory_to_contexts(spark, scratch):
+    """Every plain file counts, whatever its name; folders do not. Rows are made up for the test."""
+    usual = list(REQUIRED_CAPTURE_FIELDS)
+    at = lambda ms: f"2026-03-03 00:00:00.{ms:03d}"
+    captures, run = os.path.join(scratch, "captures"), os.path.join(scratch, "run")
+    os.makedirs(os.path.join(captures, "chat_folder=1"))
+    files = {
+        "chat_[a]_1": [raw_row("", 1, frame_time=at(1)), raw_row("", 2, frame_time=at(9), ip_len="1"), raw_row("", 2, frame_time=at(2), ip_len="3")],
+        "_hidden_1.csv": [raw_row("", 5)],
+        ".zoom_b c+%41_1.csv": [raw_row("", 7, ip_len="5")],
+        "chat_empty_1.csv": [],
+        "chat_folder=1/chat_x_1.csv": [raw_row("", 8)],
+    }
+    for k, (name, rows) in enumerate(files.items()):
+        _write(os.path.join(captures, name), usual[k:] + usual[:k], rows)
+    _write(os.path.join(captures, "other_a_1.csv"), ["frame.number"], [raw_row("", 1)])
+    chosen = selection(spark, {"chat": True, "": True, ".zoom": True, "other": False})
+    found = preprocess_capture_directory(spark, captures, chosen, run).collect()
+    labels = {(r.source_file, r.frame_number): r.label for r in found}
+    assert labels == {("chat_[a]_1", 1): 2, ("chat_[a]_1", 2): 2, ("_hidden_1.csv", 5): 0, (".zoom_b c+%41_1.csv", 7): 1}
+    assert all(len(r.context) == 7 and len(r.context[0]) == 14 for r in found)
+    # The later of two lines for one frame counts.
+    clean = spark.read.parquet(os.path.join(run, "clean"))
+    assert clean.where("source_file = 'chat_[a]_1' and frame_number = 2").first().ip_len == 3
+    with pytest.raises(ValueError, match="other_a_1.csv: "):
+        preprocess_capture_directory(spark, captures, selection(spark, {"other": True}), os.path.join(scratch, "second"))
+
+
+def test_directory_without_files(spark, scratch):
+    assert preprocess_capture_directory(spark, scratch, selection(spark, {"chat": True}), os.path.join(scratch, "run")).count() == 0
