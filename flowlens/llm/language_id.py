@@ -1,8 +1,10 @@
 """Language identification by cross-parsing against labelled text.
 
 Per language, a suffix automaton of a bounded sample of labelled text recognizes every substring of
-that sample. A text is parsed from left to right into the longest matches that an automaton offers;
-the language that needs the fewest phrases, so the one whose text describes it most briefly, wins.
+that sample. A text is parsed from left to right into the longest matches that an automaton offers. The
+language that needs the fewest phrases wins, so the one whose text describes it most briefly. Naming a place
+in a short sample takes fewer bits, so phrases count by the logarithm of their sample's size: a language
+with little labelled text is not at a disadvantage.
 
 Texts are parsed whole, in blocks that start a phrase of their own, all blocks of a batch in step.
 
@@ -14,70 +16,111 @@ equal results; an empty table gives an empty result. Other columns are ignored.
 from __future__ import annotations
 
 import functools
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.tables import map_texts
 
-SAMPLE_CHARS = 60_000  # labelled text per language
-EXCERPT_CHARS = 1_000  # of it, from one document
 SYMBOLS = 64  # 0: anything but letters; then the sample's usual letters; the last 16 share the others
 SHARED = 16
 BLOCK = 1_024  # characters parsed in step with other blocks
 LETTER = regex.compile(r"\p{L}")
 
 
-def labelled_sample(df: DataFrame, text_col: str, lang_col: str) -> dict[str, str]:
-    """Up to ``SAMPLE_CHARS`` of text per language, from documents drawn by a hash of their text."""
+def labelled_sample(
+    df: DataFrame, text_col: str, lang_col: str, sample_chars: int = 60_000, excerpt_chars: int = 1_000
+) -> dict[str, str]:
+    """Up to ``sample_chars`` of text per language, in excerpts of at most ``excerpt_chars`` from different texts.
+
+    A hash of the text draws the texts and the place of each excerpt, so repeated texts count once and
+    openings that many texts share do not fill the sample.
+    """
     rows = df.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text")
     )
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    wanted = 4 * SAMPLE_CHARS // EXCERPT_CHARS
-    drawn = rows.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.lit(1_000_003) * wanted / F.col("n")
+    # Each task sends on only as many hashes of a language as are wanted.
+    wanted = 4 * sample_chars // excerpt_chars
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    drawn = rows.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= wanted)
+    start = 1 + F.pmod("hash", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
+    excerpts = rows.join(F.broadcast(drawn), ["lang", "hash"]).select(
+        "lang", "place", F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt")
     )
-    excerpt = F.substring("text", 1, EXCERPT_CHARS)
-    out: dict[str, list[str]] = {}
-    for lang, text in sorted(drawn.select("lang", excerpt).distinct().collect(), key=lambda r: (r[0], zlib.crc32(r[1].encode()))):
-        if sum(map(len, out.setdefault(lang, []))) < SAMPLE_CHARS:
-            out[lang].append(text)
-    return {lang: "\n".join(texts)[:SAMPLE_CHARS] for lang, texts in out.items()}
-
-
-def suffix_automaton(codes: np.ndarray) -> np.ndarray:
-    """Transition table (state, symbol) of the automaton of all substrings of ``codes``; 0 is none, 1 the start."""
-    step = np.zeros((2 * len(codes) + 2, SYMBOLS), np.int32)
-    longest, link, last, size = [0, 0], [0, 0], 1, 2
-    for c in codes.tolist():
-        new, size = size, size + 1
+    out: dict[str, str] = {}
+    for lang, _, text in sorted(excerpts.groupBy("lang", "place").agg(F.min("excerpt")).collect()):
+        if len(out.setdefault(lang, "")) < sample_chars:
+            out[lang] += text + "\n"
+    return {lang: text[:sample_chars] for lang, text in out.items()}
+
+
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """The next state for each state and symbol of the automaton of all substrings of ``codes``; state 1 is the start."""
+    step: list[dict[int, int]] = [{}, {}]
+    longest, link, last = [0, 0], [0, 0], 1
+    for c in codes:
+        new = len(step)
+        step.append({})
         longest.append(longest[last] + 1)
         link.append(1)
         p = last
-        while p and not step[p, c]:
-            step[p, c] = new
+        while p and c not in step[p]:
+            step[p][c] = new
             p = link[p]
         if p:
-            q = int(step[p, c])
+            q = step[p][c]
             if longest[q] == longest[p] + 1:
                 link[new] = q
             else:
-                clone, size = size, size + 1
+                clone = len(step)
+                step.append(dict(step[q]))
                 longest.append(longest[p] + 1)
                 link.append(link[q])
-                step[clone] = step[q]
-                while p and step[p, c] == q:
-                    step[p, c] = clone
+                while p and step[p].get(c) == q:
+                    step[p][c] = clone
                     p = link[p]
                 link[q] = link[new] = clone
         last = new
-    return step[:size]
+    return step
+
+
+class Steps:
+    """An automaton's transitions, with the rows of all states laid into each other's gaps.
+
+    A full table has ``SYMBOLS`` cells a state, of which two are used on average; this one takes about 1.5 MB
+    for a sample of 60,000 characters.
+    """
+
+    def __init__(self, step: list[dict[int, int]]):
+        # States with several symbols are laid out first, always onwards; single symbols then fill the gaps.
+        taken = bytearray(SYMBOLS * len(step) + SYMBOLS)
+        self.at = np.zeros(len(step), np.int32)
+        at, gap = 0, SYMBOLS
+        for state in sorted(range(1, len(step)), key=lambda s: -len(step[s])):
+            symbols = list(step[state])
+            if len(symbols) > 1:
+                while any(taken[at + c] for c in symbols):
+                    at += 1
+                self.at[state] = at
+            elif symbols:
+                gap = taken.index(0, gap)
+                self.at[state] = gap - symbols[0]
+            for c in symbols:
+                taken[self.at[state] + c] = 1
+        cells = int(self.at.max()) + SYMBOLS
+        self.owner, self.next = np.zeros(cells, np.int32), np.zeros(cells, np.int32)
+        for state, following in enumerate(step):
+            for c, to in following.items():
+                self.owner[self.at[state] + c], self.next[self.at[state] + c] = state, to
+
+    def __call__(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The state after each symbol, 0 where there is none."""
+        cell = self.at[states] + symbols
+        return np.where(self.owner[cell] == states, self.next[cell], 0)
 
 
 class Parser:
@@ -92,7 +135,10 @@ class Parser:
         self.symbol[:] = SYMBOLS - SHARED + np.arange(0x110000) % SHARED
         self.symbol[usual] = np.arange(1, len(usual) + 1)
         self.symbol[0] = 0
-        self.tables = [suffix_automaton(self.symbol[self._points(samples[x])]).ravel() for x in self.languages]
+        coded = [self.symbol[self._points(samples[x])].tolist() for x in self.languages]
+        self.steps = [Steps(suffix_automaton(c)) for c in coded]
+        bits = np.log2([len(c) + 1 for c in coded])
+        self.weights = bits / bits.max()
 
     @staticmethod
     def _points(text: str) -> np.ndarray:
@@ -111,19 +157,20 @@ class Parser:
         starts = (np.cumsum(lengths) - lengths)[order]
         flat = np.concatenate(coded)
         active = np.searchsorted(-lengths[order], -np.arange(lengths.max()), "left")
-        out = np.zeros((len(texts), len(self.tables)), np.int64)
-        states = [np.ones(len(order), np.int32) for _ in self.tables]
-        found = np.ones((len(self.tables), len(order)), np.int32)
+        out = np.zeros((len(texts), len(self.steps)), np.int64)
+        states = [np.ones(len(order), np.int32) for _ in self.steps]
+        found = np.zeros((len(self.steps), len(order)), np.int32)
         for i, n in enumerate(active.tolist()):
             c = flat[starts[:n] + i]
-            for k, table in enumerate(self.tables):
-                state = table[states[k][:n] * SYMBOLS + c]
-                ended = np.flatnonzero(state == 0)
-                found[k, ended] += 1
+            for k, step in enumerate(self.steps):
+                before = states[k][:n]
+                state = step(before, c)
                 # The symbol that ends a match starts the next; one the sample lacks is a phrase itself.
-                state[ended] = np.maximum(table[SYMBOLS + c[ended]], 1)
+                new = np.flatnonzero((before == 1) | (state == 0))
+                found[k, new] += 1
+                state[new] = np.maximum(step(np.ones(len(new), np.int32), c[new]), 1)
                 states[k][:n] = state
-        for k in range(len(self.tables)):
+        for k in range(len(self.steps)):
             out[:, k] = np.bincount(owner[order], found[k], len(texts))
         return out
 
@@ -153,9 +200,11 @@ def predict_language(
                 langs, scores, counts = ["und"] * len(texts), [0.0] * len(texts), [0] * len(texts)
                 if own:
                     found = parser.phrases([texts[k] for k in own])
-                    least = found.min(axis=1)
-                    belief = 1 / np.exp2(np.maximum(least[:, None] - found, -500)).sum(axis=1)
-                    for k, best, n, score in zip(own, found.argmin(axis=1), least.tolist(), belief.tolist(), strict=True):
+                    cost = found * parser.weights
+                    winner = cost.argmin(axis=1)
+                    belief = 1 / np.exp2(np.maximum(cost.min(axis=1)[:, None] - cost, -500)).sum(axis=1)
+                    least = found[np.arange(len(own)), winner]
+                    for k, best, n, score in zip(own, winner, least.tolist(), belief.tolist(), strict=True):
                         langs[k], counts[k], scores[k] = parser.languages[best], n, score
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(counts, pa.int64())],

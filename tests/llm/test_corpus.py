@@ -18,7 +18,7 @@ from flowlens.llm import near_duplicates as near
 from flowlens.llm import queries
 from flowlens.llm.exact_dedup import mark_duplicates
 from flowlens.llm.exact_dedup_sql import EXACT_DUPLICATES_SQL
-from flowlens.llm.language_id import predict_language
+from flowlens.llm.language_id import Parser, labelled_sample, predict_language
 from flowlens.llm.line_dedup import drop_boilerplate, page_host, page_text
 from flowlens.llm.mixing import mix_documents, mix_sources, schedule, source_targets
 from flowlens.llm.near_duplicates import near_duplicates, shingle_set
@@ -108,6 +108,34 @@ def test_languages_of_held_out_texts(spark):
     assert all(r.lang_pred == langs[r.doc_id] and 0.5 < r.score <= 1 for r in got) and len(got) == 100
 
 
+def test_phrases_equal_a_plain_parse():
+    rng = random.Random(8)
+    samples = {x: "".join(rng.choice(letters) for _ in range(300)) for x, letters in {"a": "ab", "b": "abc ", "c": "cde"}.items()}
+    texts = ["abcab", "x", *("".join(rng.choice("abcdex ") for _ in range(rng.randint(1, 80))) for _ in range(50))]
+
+    def phrases(text, sample):
+        n = 0
+        while text:
+            length = 1
+            while length < len(text) and text[: length + 1] in sample:
+                length += 1
+            text, n = text[length:], n + 1
+        return n
+
+    found = Parser(samples).phrases(texts)
+    assert found.tolist() == [[phrases(t, samples[x]) for x in "abc"] for t in texts]
+
+
+def test_language_of_one_repeated_text_is_learnt(spark):
+    """One German text, repeated far more often than there are English texts, and an opening that all texts share."""
+    rng = random.Random(9)
+    opening = sentence(rng, "en", 200)
+    texts = [opening + sentence(rng, "en", 300) for _ in range(100)] + [opening + sentence(rng, "de", 2000)] * 1000
+    sample = labelled_sample(documents(spark, texts, lang=["en"] * 100 + ["de"] * 1000), "text", "lang")
+    assert set(sample) == {"de", "en"} and len(sample["de"]) <= 1001
+    assert opening[:200] not in sample["de"]
+
+
 def test_languages_of_odd_texts(odd):
     got = {r.doc_id: r for r in predict_language(odd, odd).collect()}
     assert [i for i, r in sorted(got.items()) if r.lang_pred == "und"] == [0, 1, 2, 11]
