@@ -23,12 +23,14 @@ input columns are kept.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from flowlens.llm.near_duplicates import shingle_set
 from flowlens.llm.tables import WORD, let, map_texts, stored
@@ -40,6 +42,15 @@ PASSAGE = 50  # words of a line that need not be frequent
 SHINGLE = 5  # words
 SAMPLE = 64  # shingles of a page that are compared with other pages'
 
+UNSEEN = re.compile(r"<(script|style)\b[^>]*>.*?</\1>|<!--.*?-->", re.ASCII | re.DOTALL | re.IGNORECASE)
+BLOCK = re.compile(
+    r"</?(?:address|article|aside|blockquote|br|div|footer|h[1-6]|header|li|main|nav|ol|p|pre|section|table|title|tr|ul)\b[^>]*>",
+    re.ASCII | re.IGNORECASE,
+)
+TAG = re.compile(r"<[^>]*>")
+GAP = re.compile(r"\n[\x20\x09-\x0D]+")
+ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "nbsp": " ", "amp": "&"}
+
 
 def _bare(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
@@ -139,11 +150,15 @@ def page_host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def page_text(html: Column) -> Column:
+@F.arrow_udf(StringType())
+def page_text(html: pa.Array) -> pa.Array:
     """The text of a page, one line per block element."""
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b[^>]*>.*?</\1>|<!--.*?-->", " ")
-    text = F.regexp_replace(text, r"(?i)</?(?:address|article|aside|blockquote|br|div|footer|h[1-6]|header|li|main|nav|ol|p|pre|section|table|title|tr|ul)\b[^>]*>", "\n")
-    text = F.regexp_replace(text, r"<[^>]*>", "")
-    for name, sign in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("nbsp", " "), ("amp", "&")):
-        text = F.replace(text, F.lit(f"&{name};"), F.lit(sign))
-    return F.regexp_replace(text, r"\n[\x20\x09-\x0D]+", "\n")
+
+    def text(page: str) -> str:
+        page = TAG.sub("", BLOCK.sub("\n", UNSEEN.sub(" ", page)))
+        for name, sign in ENTITIES.items():
+            page = page.replace(f"&{name};", sign)
+        return GAP.sub("\n", page)
+
+    pages = (page.as_py() for page in html)
+    return pa.array((None if page is None else text(page) for page in pages), pa.string())
