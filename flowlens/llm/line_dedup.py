@@ -32,7 +32,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from flowlens.llm.near_duplicates import shingle_set
 from flowlens.llm.tables import WORD, let, map_texts, stored
 from flowlens.operators.common import broadcast_if_small
 
@@ -42,6 +41,11 @@ PASSAGE = 50  # words of a line that need not be frequent
 SHINGLE = 5  # words
 SAMPLE = 64  # shingles of a page that are compared with other pages'
 
+# Weights of a byte as the first and the second of a pair: A-Z like a-z, and white space alike, with no pair of its own.
+LIKE = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")), np.uint8)
+FIRST, SECOND = (np.random.default_rng(8).integers(0, 2**63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1))[:, LIKE]
+FIRST[LIKE == ord(" ")] = 0
+
 UNSEEN = re.compile(r"<(script|style)\b[^>]*>.*?</\1>|<!--.*?-->", re.ASCII | re.DOTALL | re.IGNORECASE)
 BLOCK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|div|footer|h[1-6]|header|li|main|nav|ol|p|pre|section|table|title|tr|ul)\b[^>]*>",
@@ -56,9 +60,33 @@ def _bare(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
 
 
+def page_sample(text: bytes) -> np.ndarray:
+    """The least ``SAMPLE`` hashes of the text's different runs of ``SHINGLE`` words, A-Z in lower case.
+
+    A word's hash adds up its pairs of neighbouring bytes, so that all words of a page are hashed at once.
+    """
+    codes = np.frombuffer(b" %b " % text, np.uint8)
+    first = FIRST.take(codes)
+    inside = first != 0
+    starts = np.flatnonzero(inside[1:] > inside[:-1]) + 1
+    if not len(starts):
+        return np.empty(0, np.int64)
+    words = np.add.reduceat(first[:-1] * SECOND.take(codes[1:]), starts)
+    words ^= words >> np.uint64(32)
+    width = min(SHINGLE, len(words))
+    runs = words[: len(words) - width + 1] * SECOND[0]
+    for i in range(1, width):
+        runs += words[i : i + len(runs)] * SECOND[i]
+    runs ^= runs >> np.uint64(29)
+    runs *= SECOND[0]
+    runs.sort()
+    new = np.concatenate([[True], runs[1:] != runs[:-1]])
+    return runs[new][:SAMPLE].view(np.int64)
+
+
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        least = [shingle_set(t.as_py(), SHINGLE)[:SAMPLE].view(np.int64) for t in batch.column(2)]
+        least = [page_sample(t.as_buffer()) for t in batch.column(2)]
         ends = np.cumsum([0, *map(len, least)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *least])))
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], ["site", "page", "sample"])
@@ -95,8 +123,15 @@ def site_boilerplate(
     families = broadcast_if_small(stored(copied_pages(pages), "page-families"))
     family = F.coalesce("family", "page").alias("family")
     filled = F.filter(F.transform(F.split("t", "\n"), _bare), lambda x: x != "")
-    # Fewer characters cannot hold that many words.
-    long = lambda x: (F.length(x) >= 2 * PASSAGE - 1) & (F.regexp_count(x, F.lit(WORD)) >= PASSAGE)
+
+    def long(line: Column) -> Column:
+        # Words are counted only where there are enough characters and enough white space between them.
+        dense = line
+        for space in " \t\x0b\x0c\r":
+            dense = F.replace(dense, F.lit(space), F.lit(""))
+        spaced = F.octet_length(line) - F.octet_length(dense) >= PASSAGE - 1
+        return (F.octet_length(line) >= 2 * PASSAGE - 1) & spaced & (F.regexp_count(line, F.lit(WORD)) >= PASSAGE)
+
     hashed = F.array_distinct(F.transform(filled, lambda x: F.struct(F.xxhash64(x).alias("line"), long(x).alias("long"))))
     # The texts are read once for all counts.
     pages = stored(pages.where("t is not null").select("site", "id", "page", hashed.alias("lines")), "page-lines")

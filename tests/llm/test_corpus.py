@@ -19,7 +19,7 @@ from flowlens.llm import queries
 from flowlens.llm.exact_dedup import mark_duplicates
 from flowlens.llm.exact_dedup_sql import EXACT_DUPLICATES_SQL
 from flowlens.llm.language_id import Parser, labelled_sample, predict_language
-from flowlens.llm.line_dedup import drop_boilerplate, page_host, page_text
+from flowlens.llm.line_dedup import drop_boilerplate, page_host, page_sample, page_text
 from flowlens.llm.mixing import mix_documents, mix_sources, schedule, source_targets
 from flowlens.llm.near_duplicates import near_duplicates, shingle_set
 from flowlens.llm.outliers import judge_quality, text_statistics
@@ -252,6 +252,16 @@ def test_repeated_passages(spark):
     assert all(got[i] == texts[i].removesuffix("\n" + passages[0]) for i in (50, 150))
 
 
+def test_page_samples_follow_the_words():
+    rng = random.Random(11)
+    words = sentence(rng, "de", 60).split()
+    sample = page_sample(" ".join(words).encode())
+    assert len(sample) == 56 and np.array_equal(sample, page_sample(("\n " + "\t\n".join(words) + " ").encode().upper()))
+    edited = page_sample(" ".join([*words[:30], "edited", *words[31:]]).encode())
+    assert len(np.intersect1d(sample, edited)) == 51
+    assert [len(page_sample(t)) for t in (b"", b" \n", b"one", b"one two", b"x" * 3000, b"a b c d e f " * 40)] == [0, 0, 1, 1, 1, 6]
+
+
 def test_page_text(spark):
     html = "<title>T &amp; t</title><script>var a='<p>';</script><p>one<br>two <b>bold</b></p><!-- x -->"
     row = spark.createDataFrame([(html, "https://u@Host.Example:8/x?y")], "h string, u string").select(page_text(F.col("h")), page_host(F.col("u"))).first()
