@@ -126,13 +126,12 @@ def site_boilerplate(
 
     def long(line: Column) -> Column:
         # Words are counted only where there are enough characters and enough white space between them.
-        dense = line
-        for space in " \t\x0b\x0c\r":
-            dense = F.replace(dense, F.lit(space), F.lit(""))
-        spaced = F.octet_length(line) - F.octet_length(dense) >= PASSAGE - 1
+        spaced = F.octet_length(F.substring_index(line, " ", PASSAGE - 1)) < F.octet_length(line)
+        for space in "\t\x0b\x0c\r":
+            spaced |= F.contains(line, F.lit(space))
         return (F.octet_length(line) >= 2 * PASSAGE - 1) & spaced & (F.regexp_count(line, F.lit(WORD)) >= PASSAGE)
 
-    hashed = F.array_distinct(F.transform(filled, lambda x: F.struct(F.xxhash64(x).alias("line"), long(x).alias("long"))))
+    hashed = F.transform(F.array_distinct(filled), lambda x: F.struct(F.xxhash64(x).alias("line"), long(x).alias("long")))
     # The texts are read once for all counts.
     pages = stored(pages.where("t is not null").select("site", "id", "page", hashed.alias("lines")), "page-lines")
     whole = pages.select(F.col("site").alias("of"), "page").distinct()
