@@ -8,7 +8,8 @@ other and start over when all are used. The last slot of a source ends at its ta
 
 Defined cases: a null text has no words; a null source is a source of its own, the last one;
 documents without words are taken 0 times; repeated rows are documents of their own, but the mixture
-repeats rows with equal ids, or without one, alike; an empty table gives an empty result. Reruns agree, as the shuffle is a hash of the id. Other columns are ignored.
+repeats rows with equal ids, or without one, alike; an empty table gives an empty result. Reruns agree,
+as the shuffle is a hash of the id. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
 ) -> DataFrame:
-    """``id, size, source_size, target, taken, first_slot`` per document: how many words the mixture takes."""
+    """``id, size, source_size, target, taken, first_slot, last_slot`` per document: how many words the mixture
+    takes, and where in the schedule it first and last does."""
     spark = df.sparkSession
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     docs = df.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), words.alias("size"))
@@ -110,11 +112,12 @@ def mix_sources(
     pieces = docs.where("size > 0").withColumn("block", F.explode(F.sequence(holds("begin"), holds("end - 1"))))
     first = F.greatest(F.col("begin"), F.expr("block * words div blocks"))
     last = F.least(F.col("end"), F.col("until"), F.expr("(block + 1) * words div blocks"))
+    used = F.when(F.col("taken") > 0, F.col("slot"))
     taken = (
         pieces.join(F.broadcast(plan), ["k", "block"])
         .select("k", "begin", F.greatest(last - first, F.lit(0)).alias("taken"), "slot")
         .groupBy("k", "begin")
-        .agg(F.sum("taken").alias("taken"), F.min(F.when(F.col("taken") > 0, F.col("slot"))).alias("first_slot"))
+        .agg(F.sum("taken").alias("taken"), F.min(used).alias("first_slot"), F.max(used).alias("last_slot"))
     )
     key = F.when(F.col("size") > 0, F.col("begin")).otherwise(-1 - F.abs(F.col("h") % 1_000_003))
     out = docs.withColumn("begin", key).join(taken, ["k", "begin"], "left")
@@ -125,12 +128,25 @@ def mix_sources(
         "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
         "first_slot",
+        "last_slot",
     )
 
 
 def mix_documents(df: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The mixture itself: each input row as often as most of its words are taken, with all its columns."""
-    taken = mix_sources(df, id_col, **options).select(F.col(id_col).alias("_id"), F.expr("round(try_divide(taken, size))").cast("int").alias("_n"))
-    times = taken.where("_n > 0").groupBy("_id").agg(F.max("_n").alias("_n"))
-    rows = df.join(broadcast_if_small(times), F.col(id_col).eqNullSafe(F.col("_id")))
-    return rows.withColumn("_n", F.explode(F.sequence(F.lit(1), "_n"))).select(*(df[c] for c in df.columns))
+    """The mixture itself: each input row as often as most of its words are taken, with all its columns.
+
+    Rows are dealt to partitions by their id and stand there in the order of the schedule, a row's copies
+    apart from each other. A partition is thus a fair draw of the whole schedule, and every stretch of it
+    holds the sources in about their target proportions.
+    """
+    copies = F.expr("round(try_divide(taken, size))").cast("int")
+    mixed = mix_sources(df, id_col, **options).select(F.col(id_col).alias("_id"), copies.alias("_n"), "first_slot", "last_slot")
+    times = mixed.where("_n > 0").groupBy("_id").agg(
+        F.max("_n").alias("_n"), F.min("first_slot").alias("_first"), F.max("last_slot").alias("_last")
+    )
+    # A join by shuffle also where a broadcast would do, as input files may hold one source each.
+    rows = df.join(times.hint("merge"), F.col(id_col).eqNullSafe(F.col("_id")))
+    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    slot = F.col("_first") + (F.col("_last") - F.col("_first")) * F.col("_copy") / F.greatest(F.col("_n") - 1, F.lit(1))
+    placed = rows.withColumn("_slot", slot).sortWithinPartitions("_slot", F.xxhash64("_id"))
+    return placed.select(*(df[c] for c in df.columns))

@@ -180,6 +180,19 @@ def test_mixture_meets_targets(spark):
     assert copies.where("doc_id is null").count() > 0
 
 
+def test_mixture_follows_the_schedule(spark):
+    """Input in order of source; every stretch of the mixture holds the sources in their proportions."""
+    rng = random.Random(9)
+    source = ["a"] * 900 + ["b"] * 900 + ["c"] * 900
+    docs = documents(spark, [sentence(rng, "en", 40) for _ in source], source=source)
+    mixed = [r.source for r in mix_documents(docs.coalesce(1)).select("source", F.spark_partition_id()).collect()]
+    whole = Counter(mixed)
+    assert whole["a"] > whole["c"] > whole["b"]
+    for i in range(0, len(mixed) - 400, 400):
+        part = Counter(mixed[i : i + 400])
+        assert all(abs(part[s] / 400 - whole[s] / len(mixed)) < 0.08 for s in "abc")
+
+
 def test_toxicity_of_held_out_texts(spark):
     # The insults and their disguises are made up for this test.
     rng = random.Random(6)
