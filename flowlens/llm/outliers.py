@@ -11,14 +11,15 @@ Only DataFrame functions run; a group's texts are never gathered, as each step i
 combined aggregation of moments.
 
 Defined cases: a null text has no words; null languages and sources are groups like any other;
-sources with few texts are judged with the rest of their language; a measure that hardly varies has
-a least spread, so that equal texts are no outliers; repeated rows are counted each; an empty table
+sources with few texts are judged with the other small sources of their language, and where these are
+few as well, by what is usual in the whole table, so that junk in a rare language is no standard for
+itself; a measure that hardly varies has a least spread, so that equal texts are no outliers; repeated rows are counted each; an empty table
 gives an empty result. Other columns are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.tables import WORD, let, stored
@@ -33,6 +34,7 @@ LEAST_SPREAD = (0.25, 0.05, 0.1, 0.1)  # standard deviations of the measures, at
 CORE = 0.75  # share of a group's texts that the estimate describes
 STEPS = 4
 LEAST_GROUP = 200
+WHOLE = 0  # the group of all texts
 CHI2_MEDIAN = 3.357  # of four degrees of freedom
 CUTOFF = 120.0  # squared distance; generous, as text lengths have long tails
 
@@ -164,12 +166,16 @@ def judge_quality(
     rows = df.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), F.col(text_col).cast("string").alias("text"))
     texts = stored(text_statistics(rows).drop("text").withColumns(measures()), "text-statistics")
     sound = texts.where("not base_failed")
-    sizes = sound.groupBy("lang", "source").agg((F.count(F.lit(1)) >= LEAST_GROUP).alias("own"))
-    sizes = sizes.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), "own")
+    sizes = stored(sound.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")), "group-sizes")
+    # A source by itself, else the small sources of its language together, else the whole table.
+    own = F.col("n") >= LEAST_GROUP
+    rest = F.sum(F.when(~own, F.col("n"))).over(Window.partitionBy("lang"))
+    group = F.when(own, F.to_json(F.struct("lang", F.struct("source")))).when(rest >= LEAST_GROUP, F.to_json(F.struct("lang")))
+    groups = sizes.select(F.col("lang").alias("_l"), F.col("source").alias("_s"), F.when(group.isNotNull(), F.xxhash64(group)).otherwise(WHOLE).alias("g"))
     same = F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s"))
-    group = F.struct("lang", F.when(F.col("own"), F.struct("source")).alias("source"))
-    sound = sound.join(broadcast_if_small(sizes), same).withColumn("g", F.xxhash64(F.to_json(group)))
-    judged = _with_distance(sound, stored(robust_estimates(sound), "estimates")).withColumn("distance", F.col("d") / F.col("scale"))
+    sound = sound.join(broadcast_if_small(groups), same)
+    members = sound.where(F.col("g") != WHOLE).unionByName(sound.withColumn("g", F.lit(WHOLE)))
+    judged = _with_distance(sound, stored(robust_estimates(members), "estimates")).withColumn("distance", F.col("d") / F.col("scale"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     failed = texts.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     both = judged.select("id", *counts, "distance").union(failed.select("id", *counts, "distance"))

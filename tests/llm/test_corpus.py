@@ -233,6 +233,16 @@ def test_outliers(spark):
     assert all(got[i] == (False, False) for i in range(300, 303)) and got[303] == got[304] == (False, True)
 
 
+def test_junk_in_a_rare_language(spark):
+    """The only text of its language is no standard for itself; good texts of another rare language stay."""
+    rng = random.Random(10)
+    good = [sentence(rng, "en", rng.randint(60, 200)) for _ in range(300)] + [sentence(rng, "de", rng.randint(60, 200)) for _ in range(5)]
+    texts = [*good, "%%% ".join(sentence(rng, "en", 90).split())]
+    lang = ["en"] * 300 + ["de"] * 5 + ["xx"]
+    got = {r.doc_id: r.kept for r in judge_quality(documents(spark, texts, lang=lang)).collect()}
+    assert [i for i, kept in got.items() if not kept] == [305]
+
+
 def test_boilerplate_lines(spark):
     texts = [f"menu\n\nstory {i} of the day\n notice " for i in range(40)] + ["copied\npage"] * 30 + [None, ""]
     docs = documents(spark, texts, source=["a"] * 70 + [None, None])
