@@ -94,17 +94,21 @@ def ip_rows(raw: DataFrame) -> DataFrame:
 def duplicate_frames(raw: DataFrame) -> DataFrame:
     """Frames delivered more than once: copies, distinct versions, receive times, same content.
 
-    ``same_content`` compares every column but ``ingested_at``; rows are compared as structs, so
-    nulls are equal. One grouped aggregation per frame.
+    ``same_content`` compares every column but ``ingested_at``; nulls are equal. Two independent 64-bit hashes
+    stand for a row's content, so that the one shuffle moves them and not the rows.
     """
     content = [c for c in raw.columns if c not in PACKET_ID and c != "ingested_at"]
-    body = F.struct(*content)
-    per_frame = raw.groupBy(*PACKET_ID).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*content, "ingested_at")).alias("versions"),
+    # A hash passes over nulls, so their places are hashed as well.
+    nulls = F.array(*[F.col(c).isNull() for c in content])
+    hashes = [F.xxhash64(nulls, *content).alias("_h1"), F.xxhash64(F.lit("second"), nulls, *content).alias("_h2")]
+    rows = raw.select(*PACKET_ID, "ingested_at", *hashes).repartition(*PACKET_ID)
+    versions = rows.groupBy(*PACKET_ID, "ingested_at", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    per_frame = versions.groupBy(*PACKET_ID).agg(
+        F.sum("_n").alias("copies"),
+        F.count(F.lit(1)).alias("versions"),
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"),
-        (F.min(body) == F.max(body)).alias("same_content"),
+        ((F.min("_h1") == F.max("_h1")) & (F.min("_h2") == F.max("_h2"))).alias("same_content"),
     )
     return per_frame.where(F.col("copies") > 1)
 
