@@ -151,3 +151,16 @@ def test_redelivery_counts_once_as_latest(spark):
     assert [(r["frame_number"], r["frame_len"]) for r in clean.collect()] == [(1, 200.0)]
     dups = frames.duplicate_frames(raw_frame(spark, [first, later, copy])).collect()
     assert [(r["copies"], r["versions"], r["same_content"]) for r in dups] == [(3, 2, False)]
+
+
+def test_copies_that_differ_in_the_place_of_a_null(spark):
+    """Rows made up for the test: the same value under two different fields is not the same content."""
+    rows = [raw_row("a_x.csv", 1, ip_ttl=None, ip_len="64"), raw_row("a_x.csv", 1, ip_ttl="64", ip_len=None)]
+    rows += [raw_row("a_x.csv", 2), raw_row("a_x.csv", 2)]
+    found = {r.frame_number: (r.copies, r.versions, r.same_content) for r in frames.duplicate_frames(raw_frame(spark, rows)).collect()}
+    assert found == {1: (2, 2, False), 2: (2, 1, True)}
+
+
+def test_time_is_parsed_by_a_short_expression(spark):
+    """A nested expression repeats its input at every mention, which once made hundreds of copies."""
+    assert str(epoch_nanos(F.col("capture_time"), {"CST": 8})).count("capture_time") < 20
