@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from flowlens.functions import action_from_name, app_from_name, epoch_nanos, numeric_value, port_number
 from flowlens.operators import cleaning, frames
+from flowlens.plans import packets
+from flowlens.plans.store import ArtifactStore
 from tests.rows import raw_frame, raw_row, selection
 
 
@@ -164,3 +168,12 @@ def test_copies_that_differ_in_the_place_of_a_null(spark):
 def test_time_is_parsed_by_a_short_expression(spark):
     """A nested expression repeats its input at every mention, which once made hundreds of copies."""
     assert str(epoch_nanos(F.col("capture_time"), {"CST": 8})).count("capture_time") < 20
+
+
+def test_typed_packets_are_stored_once_for_all_jobs(spark, scratch):
+    rows = [raw_row("a_x.csv", 1), raw_row("b_x.csv", 1), raw_row("b_y.csv", 1, frame_time="not a time")]
+    raw_frame(spark, rows).write.parquet(os.path.join(scratch, "packets.parquet"))
+    selection(spark, {"a": True, "b": True}).write.parquet(os.path.join(scratch, "app_selection.parquet"))
+    assert [r["app"] for r in packets.clean_packets(spark, scratch).collect()] == ["a"]
+    run = ArtifactStore.for_folder(spark, scratch).latest("packets")
+    assert sorted(os.listdir(run)) == ["candidates", "excluded_files"]
