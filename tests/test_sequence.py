@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -139,3 +140,10 @@ def test_hot_flow_spreads_over_tasks(spark, tables_root):
     assert tasks > 1
     positions = [r["flow_position"] for r in seq.select("flow_position").collect()]
     assert sorted(positions) == list(range(1, len(positions) + 1))
+
+
+def test_packets_are_sorted_once(spark):
+    """Whole packets are put in order once; the summaries of time buckets sort the times alone."""
+    plan = plan_text(flow_sequence(spark.createDataFrame(_golden_rows(False), SCHEMA)))
+    sorts = re.findall(r"\(\d+\) Sort.*\n(?:Input.*\n)?Arguments: (.*)", plan)
+    assert len([s for s in sorts if "frame_number" in s or "_lp" in s]) == 1
